@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import percent_text
 
-_SESSION_ORDER = Window.partitionBy("session_id").orderBy(F.col("action_time"), F.col("page_id"))
+def _session_order():
+    return Window.partitionBy("session_id").orderBy(F.col("action_time"), F.col("page_id"))
 
 
 def session_next_page(actions: DataFrame) -> DataFrame:
     """``session_id, action_time, page_id, next_page``; ``next_page`` is null on a session's last row."""
     rows = actions.select("session_id", "action_time", "page_id")
-    return rows.withColumn("next_page", F.lead("page_id").over(_SESSION_ORDER))
+    return rows.withColumn("next_page", F.lead("page_id").over(_session_order()))
 
 
 def page_hop_counts(actions: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def session_page_path(actions: DataFrame) -> DataFrame:
     path does not depend on the order rows reach the aggregation.
     """
     numbered = actions.select(
-        "session_id", "page_id", F.row_number().over(_SESSION_ORDER).alias("pos")
+        "session_id", "page_id", F.row_number().over(_session_order()).alias("pos")
     )
     grouped = numbered.groupBy("session_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "page_id"))).alias("steps")

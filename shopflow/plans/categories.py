@@ -31,7 +31,9 @@ from shopflow.plans.conditions import age_holds, tag_by_date, users_by_age
 from shopflow.sources.conditions import Condition
 
 CATEGORY_COUNT_COLUMNS = ["category_id", "click_count", "order_count", "pay_count"]
-SESSION_ORDER = [F.col("action_count").desc(), F.col("session_id").asc()]
+def session_order() -> list:
+    """Most actions first, then session id as text."""
+    return [F.col("action_count").desc(), F.col("session_id").asc()]
 
 
 def _weighted_totals(per_user: DataFrame, multiplicity: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -72,7 +74,7 @@ def category_top_sessions(
     totals = _weighted_totals(
         per_user, user_multiplicity(users, cond), ["category_id", "session_id"], ["action_count"]
     )
-    return top_k_per_group(totals, ["category_id"], SESSION_ORDER, k, keep_rank=False).select(
+    return top_k_per_group(totals, ["category_id"], session_order(), k, keep_rank=False).select(
         "category_id", "session_id", "action_count"
     )
 
@@ -112,5 +114,5 @@ def top_k_categories(actions: DataFrame, k: int = 10) -> DataFrame:
 
 def top_k_sessions_per_category(actions: DataFrame, k: int = 10) -> DataFrame:
     """Over the whole log: for every category its k sessions with most touching actions, ranked."""
-    ranked = top_k_per_group(category_session_counts(actions), ["category_id"], SESSION_ORDER, k)
+    ranked = top_k_per_group(category_session_counts(actions), ["category_id"], session_order(), k)
     return ranked.select("category_id", "session_id", "action_count", "rank")

@@ -19,7 +19,9 @@ from shopflow.operators.ranking import rank_within, top_k_per_group
 OTHER_LABEL = "其他"  # label of the remaining share in a city remark ("other")
 TOP_CITIES = 2
 GROUP = ["area", "product_name"]
-PRODUCT_ORDER = [F.col("click_count").desc(), F.col("product_name").asc_nulls_last()]
+def product_order() -> list:
+    """Most clicks first, then product name with null names last."""
+    return [F.col("click_count").desc(), F.col("product_name").asc_nulls_last()]
 
 
 def join_click_star(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def city_remark(actions: DataFrame, cities: DataFrame, products: DataFrame, othe
 
 def rank_in_area(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """``area, product_name, click_count, rank``: every product name numbered within its area."""
-    return rank_within(area_product_counts(actions, cities, products), ["area"], PRODUCT_ORDER)
+    return rank_within(area_product_counts(actions, cities, products), ["area"], product_order())
 
 
 def area_product_top3(
@@ -112,6 +114,6 @@ def area_product_top3(
 ) -> DataFrame:
     """Top k product names per area by clicks (name breaks ties, null last), with their city remark."""
     remarks = city_remark(actions, cities, products, other_label)
-    return top_k_per_group(remarks, ["area"], PRODUCT_ORDER, k, keep_rank=False).select(
+    return top_k_per_group(remarks, ["area"], product_order(), k, keep_rank=False).select(
         *GROUP, "click_count", "city_remark"
     )
