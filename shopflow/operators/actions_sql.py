@@ -78,3 +78,5 @@ SESSION_PAGE_PATH_SQL = """SELECT session_id,
        list(page_id ORDER BY action_time, page_id) AS pages,
        CAST(count(*) AS BIGINT) AS n_actions
 FROM user_visit_action GROUP BY session_id"""
+
+ACTION_LOG_LOAD_SQL = f"""SELECT {ACTION_COLS} FROM user_visit_action"""

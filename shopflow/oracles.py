@@ -11,6 +11,7 @@ from shopflow.plans import categories_sql as C
 from shopflow.plans import funnel_sql as FN
 from shopflow.plans import regions_sql as R
 from shopflow.sources import adlog_sql as L
+from shopflow.streaming import jobs_sql as ST
 
 ORACLE_SQL: dict[str, str] = {
     "category_top10": C.CATEGORY_TOP10_SQL,
@@ -64,4 +65,16 @@ ORACLE_SQL: dict[str, str] = {
     "daily_active_users": AD.DAILY_ACTIVE_USERS_SQL,
     "time_labels": AD.TIME_LABELS_SQL,
     "ad_batch_counts": AD.AD_BATCH_COUNTS_SQL,
+    "ad_click_ingest": ST.AD_CLICK_INGEST_SQL,
+    "stream_source": ST.STREAM_SOURCE_SQL,
+    "ad_stream_job": ST.AD_STREAM_JOB_SQL,
+    "stream_refreshed_filter": ST.STREAM_REFRESHED_FILTER_SQL,
+    "daily_active_stream_job": ST.DAILY_ACTIVE_STREAM_JOB_SQL,
+    "stream_running_count": ST.STREAM_RUNNING_COUNT_SQL,
+    "stream_micro_batch": ST.STREAM_MICRO_BATCH_SQL,
+    "stream_capped_counter": ST.STREAM_CAPPED_COUNTER_SQL,
+    "set_store": ST.SET_STORE_SQL,
+    "keyed_upsert": ST.KEYED_UPSERT_SQL,
+    "action_log_load": A.ACTION_LOG_LOAD_SQL,
+    "jdbc_overwrite": C.JDBC_OVERWRITE_SQL,
 }

@@ -78,3 +78,8 @@ TOP_K_PER_GROUP_SQL = f"""WITH {_SESSION_COUNTS},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY action_count DESC, session_id) AS rnk FROM per)
 SELECT category_id, session_id, action_count, CAST(rnk AS INTEGER) AS rank FROM ranked WHERE rnk <= 10"""
+
+JDBC_OVERWRITE_SQL = f"""WITH {CONDITION_ACTIONS_CTE},
+{_COUNTS}
+SELECT category_id AS categoryId, click_count AS clickCount, order_count AS orderCount, pay_count AS payCount
+FROM top10"""
