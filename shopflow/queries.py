@@ -292,7 +292,7 @@ def approx_ad_daily_unique_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ad_batch_counts(spark: SparkSession, base: str) -> DataFrame:
-    clicks = L.parse_lines(L.unique_records(T.ad_click_log(spark, base)), keep=("ingest_ts",))
+    clicks = L.parse_lines(L.unique_records(T.ad_click_log(spark, base), extra=("ingest_ts",)), keep=("ingest_ts",))
     return AD.ad_batch_counts(clicks)
 
 
@@ -392,19 +392,24 @@ def ad_click_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ad_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import admit_clicks, daily_counts, minute_counts
+    from shopflow.streaming.jobs import admit_clicks, daily_counts, minute_counts, quarantine_lines
 
     stores, records = _stream_setup(spark, base, "ad_stream_job")
     clicks = L.parse_lines(records)
-    _finish(admit_clicks(clicks, stores), daily_counts(clicks, stores), minute_counts(clicks, stores))
+    _finish(
+        quarantine_lines(records, stores),
+        admit_clicks(clicks, stores),
+        daily_counts(clicks, stores),
+        minute_counts(clicks, stores),
+    )
     return stores.admitted.latest(spark)
 
 
 def daily_active_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import first_seen
+    from shopflow.streaming.jobs import first_seen, quarantine_lines
 
     stores, records = _stream_setup(spark, base, "daily_active_stream_job")
-    _finish(first_seen(L.parse_lines(records, strict=True), stores))
+    _finish(quarantine_lines(records, stores, strict=True), first_seen(L.parse_lines(records, strict=True), stores))
     return stores.first_seen.latest(spark)
 
 

@@ -31,9 +31,14 @@ REJECT_COLUMNS = ["value", "kafka_partition", "kafka_offset", "reason"]
 _PLAIN_INTEGER = r"^[0-9]+$"
 
 
-def unique_records(log: DataFrame) -> DataFrame:
-    """One row per ``(kafka_partition, kafka_offset)``; repeated rows of a record are copies."""
-    return log.dropDuplicates(RECORD_KEY)
+def unique_records(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``(kafka_partition, kafka_offset)`` with ``value`` and the ``extra`` columns.
+
+    Rows repeating a record are whole copies, so a hash ``distinct`` over the
+    record's columns removes them; unlike keeping the first of each key it
+    needs no sort, and only the columns named here are read.
+    """
+    return log.select("value", *RECORD_KEY, *extra).distinct()
 
 
 def _fields(value: Column) -> Column:

@@ -162,6 +162,15 @@ def ingest_clicks(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_
     return _start(records, stores, "ingest", batch, trigger, mode="append")
 
 
+def quarantine_lines(records: DataFrame, stores: Stores, strict: bool = False, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Write each batch's refused lines, with their reason, partition and offset, to ``stores.quarantine``."""
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        stores.quarantine.write(L.rejected_lines(df, strict=strict), batch_id)
+
+    return _start(records, stores, "strict_quarantine" if strict else "quarantine", batch, trigger, mode="append")
+
+
 # --- blacklist and admission --------------------------------------------------------------
 
 

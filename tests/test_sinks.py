@@ -39,8 +39,8 @@ def test_set_store_adds_once_and_survives_a_replayed_batch(spark, scratch):
     assert sorted(r[0] for r in members.members(spark).collect()) == ["u1", "u2", "u3"]
 
 
-def test_replace_table_twice_and_failed_replace(spark):
-    TB.ensure_database(spark, "sinktest")
+def test_replace_table_twice_and_failed_replace(spark, scratch):
+    TB.ensure_database(spark, "sinktest", location=f"{scratch}/warehouse")
     rows = B.actions(spark, [dict(date="2024-05-01", user_id=1, session_id="s", action_time="t")])
     TB.replace_table(rows, "sinktest.actions")
     TB.replace_table(rows, "sinktest.actions")
@@ -121,3 +121,19 @@ def test_jdbc_layouts(spark):
     assert tuple(row) == ("t-1", "1", "s", 2)
     conv = spark.createDataFrame([(1, 2, "66.67%")], "from_page long, to_page long, conversion_rate string")
     assert tuple(JD.conversion_rows(conv, "t").collect()[0]) == ("t", "1->2", "66.67%")
+
+
+def test_snapshots_give_the_same_latest_rows(spark, scratch):
+    plain = KeyValueStore(f"{scratch}/plain")
+    snapped = KeyValueStore(f"{scratch}/snapped")
+    snapped.snapshot_every = 3
+    for b in range(8):
+        rows = _kv(spark, [("h", f"k{b % 4}", str(b)), ("h", "fixed", "x")] if b % 2 else [("h", f"k{b % 4}", str(b))])
+        plain.write(rows, b)
+        snapped.write(rows, b)
+    for before in (None, 2, 4, 7):
+        want = sorted(tuple(r) for r in plain.latest(spark, before=before).collect())
+        assert sorted(tuple(r) for r in snapped.latest(spark, before=before).collect()) == want
+    # batch 6 wrote a snapshot; replaying it leaves the same content
+    snapped.write(_kv(spark, [("h", "k2", "6")]), 6)
+    assert sorted(tuple(r) for r in snapped.latest(spark).collect()) == sorted(tuple(r) for r in plain.latest(spark).collect())
