@@ -87,3 +87,12 @@ FROM uad"""
 
 STREAM_DEDUP_KEYS_SQL = f"""WITH {STRICT_CLICKS_CTE}
 SELECT DISTINCT {day()} AS day, user_id FROM sclicks"""
+
+AREA_AD_TOP3_ADMITTED_SQL = f"""WITH {_ADMITTED},
+daily AS (SELECT day, area, city, ad_id, count(*) AS click_count FROM admitted GROUP BY ALL),
+totals AS (SELECT day, area, ad_id, CAST(sum(click_count) AS BIGINT) AS total_count FROM daily GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day, area ORDER BY total_count DESC, ad_id) AS rn FROM totals)
+SELECT day, area,
+       '[' || string_agg('{{"' || ad_id || '":' || CAST(total_count AS VARCHAR) || '}}', ',' ORDER BY rn) || ']'
+         AS top_ads_json
+FROM ranked WHERE rn <= 3 GROUP BY ALL"""

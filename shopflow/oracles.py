@@ -30,6 +30,7 @@ ORACLE_SQL: dict[str, str] = {
     "city_remark": R.CITY_REMARK_SQL,
     "rank_in_area": R.RANK_IN_AREA_SQL,
     "area_product_top3": R.AREA_PRODUCT_TOP3_SQL,
+    "sql_views": R.AREA_PRODUCT_TOP3_SQL,
     "filter_condition": A.FILTER_CONDITION_SQL,
     "filter_date_range": A.FILTER_DATE_RANGE_SQL,
     "filter_age_range": A.FILTER_AGE_RANGE_SQL,
@@ -51,6 +52,9 @@ ORACLE_SQL: dict[str, str] = {
     "parse_ad_lines_strict": L.PARSE_AD_LINES_STRICT_SQL,
     "ad_line_rejects": L.AD_LINE_REJECTS_SQL,
     "ad_line_encode": L.AD_LINE_ENCODE_SQL,
+    "ad_line_rejects_strict": L.AD_LINE_REJECTS_STRICT_SQL,
+    "area_ad_top3_admitted": AD.AREA_AD_TOP3_ADMITTED_SQL,
+    "category_top_sessions_by_condition": C.CATEGORY_TOP_SESSIONS_BY_CONDITION_SQL,
     "ad_blacklist": AD.AD_BLACKLIST_SQL,
     "blacklist_union": AD.BLACKLIST_UNION_SQL,
     "ad_clicks_admitted": AD.AD_CLICKS_ADMITTED_SQL,

@@ -106,6 +106,30 @@ def category_top10_by_condition(
     return ranked.select("cond_name", "rank", *CATEGORY_COUNT_COLUMNS)
 
 
+def category_top_sessions_by_condition(
+    actions: DataFrame, users: DataFrame, conds: Sequence[Condition], k: int = 10
+) -> DataFrame:
+    """For every condition, its top k categories' k most active sessions, in one scan.
+
+    ``cond_name, category_id, session_id, action_count``. The top categories of
+    all conditions are at most (conditions x k) rows and are broadcast to
+    restrict the touches before they are counted.
+    """
+    top = category_top10_by_condition(actions, users, conds, k).select("cond_name", "category_id")
+    tagged = tag_by_date(actions, conds)
+    touches = explode_categories(tagged, keep=["cond_name", "user_id", "session_id"])
+    touches = touches.join(F.broadcast(top), ["cond_name", "category_id"], "left_semi")
+    per_user = touches.groupBy("cond_name", "user_id", "session_id", "category_id").agg(
+        F.count(F.lit(1)).alias("action_count")
+    )
+    joined = per_user.join(users_by_age(users), "user_id", "inner").where(age_holds(conds))
+    totals = joined.groupBy("cond_name", "category_id", "session_id").agg(
+        F.sum(F.col("action_count") * F.col("user_rows")).cast("long").alias("action_count")
+    )
+    ranked = top_k_per_group(totals, ["cond_name", "category_id"], session_order(), k, keep_rank=False)
+    return ranked.select("cond_name", "category_id", "session_id", "action_count")
+
+
 def top_k_categories(actions: DataFrame, k: int = 10) -> DataFrame:
     """Over the whole log: ``rank, category_id, counts`` of the first k categories."""
     ranked = rank_categories(category_action_counts(actions), k, rank_col="rank")

@@ -83,3 +83,29 @@ JDBC_OVERWRITE_SQL = f"""WITH {CONDITION_ACTIONS_CTE},
 {_COUNTS}
 SELECT category_id AS categoryId, click_count AS clickCount, order_count AS orderCount, pay_count AS payCount
 FROM top10"""
+
+CATEGORY_TOP_SESSIONS_BY_CONDITION_SQL = f"""WITH {CONDITIONS_CTE},
+fca AS (
+  SELECT c.cond_name, a.* FROM user_visit_action a
+  JOIN user_info u ON a.user_id = u.user_id
+  JOIN conds c ON true
+  WHERE {DATE_OK} AND {AGE_OK}),
+kinded AS (SELECT *, {KIND} AS kind FROM fca),
+mention AS (SELECT cond_name, kind, unnest({mentions()}) AS category_id FROM kinded),
+counts AS (
+  SELECT cond_name, category_id,
+         count(*) FILTER (WHERE kind = 'click') AS c, count(*) FILTER (WHERE kind = 'order') AS o,
+         count(*) FILTER (WHERE kind = 'pay') AS p
+  FROM mention GROUP BY ALL),
+top AS (
+  SELECT cond_name, category_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY cond_name ORDER BY c DESC, o DESC, p DESC, category_id) AS rn FROM counts)
+  WHERE rn <= 10),
+touch AS (SELECT cond_name, session_id, unnest({touches()}) AS category_id FROM kinded),
+per AS (
+  SELECT t.cond_name, t.category_id, t.session_id, CAST(count(*) AS BIGINT) AS action_count
+  FROM touch t JOIN top USING (cond_name, category_id) GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cond_name, category_id ORDER BY action_count DESC, session_id) AS rn
+  FROM per)
+SELECT cond_name, category_id, session_id, action_count FROM ranked WHERE rn <= 10"""

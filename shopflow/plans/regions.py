@@ -117,3 +117,67 @@ def area_product_top3(
     return top_k_per_group(remarks, ["area"], product_order(), k, keep_rank=False).select(
         *GROUP, "click_count", "city_remark"
     )
+
+
+def _percent_sql(n: str, d: str) -> str:
+    """Spark SQL text of :func:`shopflow.functions.percent_text` (exact half-even percent)."""
+    s = f"(CAST({n} AS DECIMAL(38,0)) * 10000)"
+    q = f"({s} DIV {d})"
+    r = f"pmod({s}, {d})"
+    v = f"({q} + CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND pmod({q}, 2) = 1) THEN 1 ELSE 0 END)"
+    return f"CASE WHEN {d} > 0 THEN concat(CAST({v} DIV 100 AS STRING), '.', lpad(CAST(pmod({v}, 100) AS STRING), 2, '0'), '%') END"
+
+
+# The area report as one Spark SQL statement over named intermediate results.
+AREA_REPORT_SPARK_SQL = f"""
+WITH clicks AS (
+  SELECT c.area, c.city_name, p.product_name
+  FROM {{actions}} a
+  JOIN {{cities}} c ON c.city_id = a.city_id
+  JOIN {{products}} p ON p.product_id = a.click_product_id
+  WHERE a.click_category_id <> -1),
+per_city AS (
+  SELECT area, product_name, city_name, count(*) AS clicks FROM clicks GROUP BY area, product_name, city_name),
+ranked_city AS (
+  SELECT *, row_number() OVER (PARTITION BY area, product_name
+                               ORDER BY city_name IS NULL, clicks DESC, city_name) AS city_rank
+  FROM per_city),
+per_product AS (
+  SELECT area, product_name,
+         CAST(sum(clicks) AS BIGINT) AS click_count,
+         array_sort(collect_list(CASE WHEN city_rank <= :top_cities AND city_name IS NOT NULL
+                                      THEN named_struct('neg', -clicks, 'city_name', city_name, 'clicks', clicks) END))
+           AS leading
+  FROM ranked_city GROUP BY area, product_name),
+remarked AS (
+  SELECT area, product_name, click_count,
+         array_join(concat(
+           transform(leading, e -> concat(e.city_name, ':', {_percent_sql('e.clicks', 'click_count')})),
+           array(concat(:other_label, ':',
+             {_percent_sql("(click_count - aggregate(leading, 0L, (acc, e) -> acc + e.clicks))", 'click_count')}))), ',')
+           AS city_remark
+  FROM per_product),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area ORDER BY click_count DESC, product_name ASC NULLS LAST) AS product_rank
+  FROM remarked)
+SELECT area, product_name, click_count, city_remark FROM ranked WHERE product_rank <= :k
+"""
+
+
+def area_product_top3_sql(
+    actions: DataFrame, cities: DataFrame, products: DataFrame, k: int = 3, other_label: str = OTHER_LABEL
+) -> DataFrame:
+    """The area report written in Spark SQL; the same plan shape and result as :func:`area_product_top3`.
+
+    The three inputs are bound to the statement as DataFrame references, so no
+    session-wide view names are taken; the dimensions get a broadcast hint
+    after the same row-count check.
+    """
+    spark = actions.sparkSession
+    return spark.sql(
+        AREA_REPORT_SPARK_SQL,
+        args={"k": k, "top_cities": TOP_CITIES, "other_label": other_label},
+        actions=actions,
+        cities=broadcast_if_small(cities),
+        products=broadcast_if_small(products),
+    )

@@ -63,6 +63,11 @@ def category_top10_by_condition(spark: SparkSession, base: str) -> DataFrame:
     return PC.category_top10_by_condition(_act(spark, base), _users(spark, base), conds)
 
 
+def category_top_sessions_by_condition(spark: SparkSession, base: str) -> DataFrame:
+    conds = load_conditions(T.job_conditions(spark, base))
+    return PC.category_top_sessions_by_condition(_act(spark, base), _users(spark, base), conds)
+
+
 def filter_condition(spark: SparkSession, base: str) -> DataFrame:
     return A.filter_condition(_act(spark, base), _users(spark, base), _cond(spark, base))
 
@@ -187,6 +192,10 @@ def area_product_top3(spark: SparkSession, base: str) -> DataFrame:
     return R.area_product_top3(*_dims(spark, base))
 
 
+def sql_views(spark: SparkSession, base: str) -> DataFrame:
+    return R.area_product_top3_sql(*_dims(spark, base))
+
+
 def filter_clicks(spark: SparkSession, base: str) -> DataFrame:
     return A.filter_clicks(_act(spark, base))
 
@@ -230,6 +239,15 @@ def ad_line_rejects(spark: SparkSession, base: str) -> DataFrame:
     return L.ad_line_rejects(T.ad_click_log(spark, base))
 
 
+def ad_line_rejects_strict(spark: SparkSession, base: str) -> DataFrame:
+    return L.ad_line_rejects_strict(T.ad_click_log(spark, base))
+
+
+def area_ad_top3_admitted(spark: SparkSession, base: str) -> DataFrame:
+    admitted = AD.ad_clicks_admitted(_clicks(spark, base))
+    return AD.area_ad_top(AD.ad_area_totals(AD.ad_daily_counts(admitted)))
+
+
 def ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
     return AD.ad_blacklist(_clicks(spark, base))
 

@@ -126,6 +126,11 @@ def ad_line_rejects(log: DataFrame) -> DataFrame:
     return rejected_lines(unique_records(log))
 
 
+def ad_line_rejects_strict(log: DataFrame) -> DataFrame:
+    """Quarantine of the strict parser (reasons: empty, too_few_fields, too_many_fields, bad_ts)."""
+    return rejected_lines(unique_records(log), strict=True)
+
+
 def with_day(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("day", day_label("ts"))
 

@@ -111,6 +111,11 @@ LENIENT_REASON = (
     f"WHEN NOT coalesce({_TS_OK}, false) THEN 'bad_ts' END"
 )
 
+STRICT_REASON = (
+    f"CASE WHEN len(f) = 0 THEN 'empty' WHEN len(f) < 5 THEN 'too_few_fields' "
+    f"WHEN len(f) > 5 THEN 'too_many_fields' WHEN NOT coalesce({_TS_OK_TRIMMED}, false) THEN 'bad_ts' END"
+)
+
 # Lenient clicks: ts, area, city, user_id, ad_id, kafka_partition, kafka_offset (+ ingest_ts).
 CLICKS_CTE = f"""{RECORDS_CTE},
 clicks AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.operators import ads as AD
 from shopflow.sources import adlog as L
@@ -123,3 +124,17 @@ def test_repeated_records_count_once(spark):
     # the same line at a new offset is a new record
     again = B.ad_log(spark, ["1,N,A,u,1"], start_offset=5)
     assert L.parse_ad_lines(log.unionByName(again)).count() == 2
+
+
+def test_encoded_lines_parse_back_strictly(spark, sf001, scratch):
+    from shopflow.sinks.topics import write_text_lines
+    from shopflow.sources import tables as T
+
+    clicks = L.parse_ad_lines_strict(T.ad_click_log(spark, sf001))
+    lines = L.encode_lines(clicks)
+    write_text_lines(lines, f"{scratch}/lines")
+    back = spark.read.text(f"{scratch}/lines")
+    relog = back.select("value", F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"))
+    fields = ["ts", "area", "city", "user_id", "ad_id"]
+    again = L.parse_lines(relog, strict=True).select(*fields)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in clicks.select(*fields).collect())
