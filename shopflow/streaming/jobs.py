@@ -108,7 +108,7 @@ class Stores:
 
     @property
     def minutes(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/minute_counts", MINUTE_SCHEMA, ["ad_id", "minute_ms"], ["day"])
+        return VersionedStore(f"{self.root}/minute_counts", MINUTE_SCHEMA, ["day", "ad_id", "minute_ms"], ["day"])
 
     @property
     def last_hour(self) -> VersionedStore:
