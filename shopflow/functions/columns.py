@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token of an id list is kept when, trimmed of blanks, it is a decimal integer.
-_INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+$"
 
 CLICK, ORDER, PAY, OTHER = "click", "order", "pay", "other"
 
@@ -26,7 +26,7 @@ def id_list(c: str | Column) -> Column:
     token becomes an empty array. Tokens too large for a long are dropped.
     """
     tokens = F.transform(F.split(_col(c), ","), lambda t: F.trim(t))
-    valid = F.filter(tokens, lambda t: t.rlike(_INTEGER_TOKEN))
+    valid = F.filter(tokens, lambda t: t.rlike(INTEGER_TOKEN))
     as_long = F.transform(valid, lambda t: t.try_cast("long"))
     return F.filter(as_long, lambda x: x.isNotNull())
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import CLICK, ORDER, PAY, action_kind, mentioned_categories, touched_categories
+from shopflow.functions.columns import CLICK, INTEGER_TOKEN, ORDER, PAY, action_kind, touched_categories
 from shopflow.operators.ranking import top_k_global
 
 _KIND_INPUTS = ["click_category_id", "order_category_ids", "pay_category_ids"]
@@ -23,10 +23,24 @@ def with_kind(actions: DataFrame) -> DataFrame:
 
 
 def category_mentions(actions: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """One row per category mention: ``keep..., kind, category_id`` (``7,7`` gives two rows)."""
+    """One row per category mention: ``keep..., kind, category_id`` (``7,7`` gives two rows).
+
+    The list text of the row's kind is exploded into tokens first and the
+    tokens are then trimmed, checked and cast as plain column expressions, so
+    the work stays inside generated code instead of per-element lambdas.
+    """
     keep = list(keep)
     kinded = actions.select(*keep, *_KIND_INPUTS, action_kind().alias("kind"))
-    return kinded.select(*keep, "kind", F.explode(mentioned_categories("kind")).alias("category_id"))
+    listed = (
+        F.when(F.col("kind") == CLICK, F.col("click_category_id").cast("string"))
+        .when(F.col("kind") == ORDER, F.col("order_category_ids"))
+        .when(F.col("kind") == PAY, F.col("pay_category_ids"))
+    )
+    raw = kinded.select(*keep, "kind", F.explode(F.split(listed, ",")).alias("_raw"))
+    tokens = raw.select(*keep, "kind", F.trim(F.col("_raw")).alias("_tok"))
+    valid = tokens.where(F.col("_tok").rlike(INTEGER_TOKEN))
+    ids = valid.select(*keep, "kind", F.col("_tok").try_cast("long").alias("category_id"))
+    return ids.where(F.col("category_id").isNotNull())
 
 
 def explode_categories(actions: DataFrame, keep: Iterable[str] = ("session_id", "action_time")) -> DataFrame:

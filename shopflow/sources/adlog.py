@@ -28,62 +28,59 @@ RECORD_KEY = ["kafka_partition", "kafka_offset"]
 CLICK_COLUMNS = ["ts", "area", "city", "user_id", "ad_id", "kafka_partition", "kafka_offset"]
 REJECT_COLUMNS = ["value", "kafka_partition", "kafka_offset", "reason"]
 
-_PLAIN_INTEGER = r"^[0-9]+$"
+# An accepted line, after trailing commas are dropped: a plain integer time, then four or more fields.
+_LENIENT_LINE = r"^[0-9]+(,[^,]*){4,}$"
+# Strict: the time may carry blanks around it, and there are exactly five fields.
+_STRICT_LINE = r"^ *[0-9]+ *(,[^,]*){4}$"
 
 
 def unique_records(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``(kafka_partition, kafka_offset)`` with ``value`` and the ``extra`` columns.
 
     Rows repeating a record are whole copies, so a hash ``distinct`` over the
-    record's columns removes them; unlike keeping the first of each key it
-    needs no sort, and only the columns named here are read.
+    record's columns removes them; only the columns named here are read.
     """
     return log.select("value", *RECORD_KEY, *extra).distinct()
 
 
-def _fields(value: Column) -> Column:
-    """Split on commas after dropping trailing empty fields; an empty line has no field."""
-    stripped = F.regexp_replace(F.coalesce(value, F.lit("")), ",+$", "")
-    return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
+def _line(value: Column) -> Column:
+    """The line with trailing commas dropped (Java's split drops trailing empty fields)."""
+    return F.rtrim(F.coalesce(value, F.lit("")), F.lit(","))
 
 
-def _ts_ok(first: Column) -> Column:
-    return first.rlike(_PLAIN_INTEGER) & first.try_cast("long").isNotNull()
+def _accepts(line: Column, strict: bool) -> Column:
+    first = F.trim(F.substring_index(line, ",", 1))
+    pattern = _STRICT_LINE if strict else _LENIENT_LINE
+    return line.rlike(pattern) & first.try_cast("long").isNotNull()
 
 
-def _with_fields(log: DataFrame) -> DataFrame:
-    return log.withColumn("_f", _fields(F.col("value"))).withColumn("_n", F.size("_f"))
+def _reason(line: Column, strict: bool) -> Column:
+    """Why a parser refuses a line, or null when it accepts it."""
+    n = F.size(F.split(line, ",", -1))
+    out = F.when(line == F.lit(""), F.lit("empty")).when(n < 5, F.lit("too_few_fields"))
+    if strict:
+        out = out.when(n > 5, F.lit("too_many_fields"))
+    return out.when(~_accepts(line, strict), F.lit("bad_ts"))
 
 
-def lenient_reason(n: Column, first: Column) -> Column:
-    """Why the lenient parser refuses a line, or null when it accepts it."""
-    return (
-        F.when(n == 0, F.lit("empty"))
-        .when(n < 5, F.lit("too_few_fields"))
-        .when(~F.coalesce(_ts_ok(first), F.lit(False)), F.lit("bad_ts"))
-    )
+def lenient_reason(line: Column) -> Column:
+    return _reason(line, strict=False)
 
 
-def strict_reason(n: Column, first: Column) -> Column:
-    """Why the strict parser refuses a line, or null when it accepts it."""
-    return (
-        F.when(n == 0, F.lit("empty"))
-        .when(n < 5, F.lit("too_few_fields"))
-        .when(n > 5, F.lit("too_many_fields"))
-        .when(~F.coalesce(_ts_ok(F.trim(first)), F.lit(False)), F.lit("bad_ts"))
-    )
+def strict_reason(line: Column) -> Column:
+    return _reason(line, strict=True)
 
 
 def parse_lines(records: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` into ``ts, area, city, user_id, ad_id`` plus the record key and ``keep`` columns.
 
-    Works on a batch or a streaming DataFrame alike; rejected lines are left out
-    (see :func:`rejected_lines`).
+    Acceptance is one anchored regular expression over the line, so the
+    filter stays cheap; fields are then taken from one split. Works on a batch
+    or a streaming DataFrame alike; refused lines are left out (see
+    :func:`rejected_lines`).
     """
-    f = _with_fields(records)
-    first = F.get(F.col("_f"), 0)
-    reason = strict_reason(F.col("_n"), first) if strict else lenient_reason(F.col("_n"), first)
-    accepted = f.where(reason.isNull())
+    lined = records.withColumn("_line", _line(F.col("value")))
+    accepted = lined.where(_accepts(F.col("_line"), strict)).withColumn("_f", F.split(F.col("_line"), ",", -1))
 
     def field(i: int) -> Column:
         c = F.get(F.col("_f"), i)
@@ -103,10 +100,8 @@ def parse_lines(records: DataFrame, strict: bool = False, keep: tuple[str, ...]
 
 def rejected_lines(records: DataFrame, strict: bool = False) -> DataFrame:
     """``value, kafka_partition, kafka_offset, reason`` for every line the parser refuses."""
-    f = _with_fields(records)
-    first = F.get(F.col("_f"), 0)
-    reason = strict_reason(F.col("_n"), first) if strict else lenient_reason(F.col("_n"), first)
-    return f.select("value", "kafka_partition", "kafka_offset", reason.alias("reason")).where(
+    reason = _reason(_line(F.col("value")), strict)
+    return records.select("value", "kafka_partition", "kafka_offset", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
