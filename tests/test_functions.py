@@ -70,3 +70,21 @@ def test_unreadable_condition_fails_with_its_name(spark):
     table = spark.createDataFrame([("broken.one", "not json at all")], "cond_name string, params_json string")
     with pytest.raises(ConditionError, match="broken.one"):
         load_conditions(table)
+
+
+def test_queries_do_not_depend_on_the_session_zone(spark, sf0001):
+    from shopflow import queries
+    from tests import compare
+
+    names = ["daily_first_seen", "ad_daily_counts", "ad_last_hour", "time_labels", "ad_minute_counts"]
+
+    def results():
+        return {n: compare.spark_rows(getattr(queries, n)(spark, sf0001)) for n in names}
+
+    utc = results()
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        other = results()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
