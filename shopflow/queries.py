@@ -341,8 +341,9 @@ def action_log_load(spark: SparkSession, base: str) -> DataFrame:
     from shopflow.sinks.tables import replace_table
 
     table = f"{_database(spark)}.user_visit_action"
-    replace_table(T.action_log(spark, base), table)
-    return spark.table(table)
+    # folders per landing date: the date bounds of job conditions then prune whole days
+    replace_table(T.action_log(spark, base), table, partition_by=("date",))
+    return spark.table(table).select(*T.ACTION_COLUMNS)
 
 
 def offline_category_report(spark: SparkSession, base: str) -> DataFrame:

@@ -137,3 +137,24 @@ def test_snapshots_give_the_same_latest_rows(spark, scratch):
     # batch 6 wrote a snapshot; replaying it leaves the same content
     snapped.write(_kv(spark, [("h", "k2", "6")]), 6)
     assert sorted(tuple(r) for r in snapped.latest(spark).collect()) == sorted(tuple(r) for r in plain.latest(spark).collect())
+
+
+def test_partitioned_replace_prunes_by_date(spark, scratch):
+    import contextlib
+    import io
+
+    TB.ensure_database(spark, "parttest", location=f"{scratch}/warehouse")
+    rows = B.actions(
+        spark,
+        [dict(date=d, user_id=1, session_id="s", action_time="t") for d in ("2024-05-01", "2024-05-02", "2024-05-02")],
+    )
+    for _ in range(2):
+        TB.replace_table(rows, "parttest.actions", partition_by=("date",))
+    table = spark.table("parttest.actions")
+    assert table.count() == 3
+    one_day = table.where("date = '2024-05-02'")
+    assert one_day.count() == 2
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        one_day.explain()
+    assert "PartitionFilters: [isnotnull(date" in out.getvalue()
