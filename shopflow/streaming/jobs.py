@@ -17,6 +17,7 @@ a batch that is replayed after a failure leaves the same content.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.functions.timecols import day_label, event_timestamp, second_label
+from shopflow.functions.jsoncols import pairs_json
+from shopflow.functions.timecols import day_label, event_timestamp, minute_label, second_label
 from shopflow.operators import ads as AD
 from shopflow.sinks.stores import KeyValueStore, SetStore, VersionedStore
 from shopflow.sources import adlog as L
@@ -310,16 +312,11 @@ def minute_counts(clicks: DataFrame, stores: Stores, trigger: dict = AVAILABLE_N
 
 
 def _utc_day(ms: int) -> str:
-    import datetime as dt
-
     return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).strftime("%Y-%m-%d")
 
 
 def _minutes_json(per_minute: DataFrame) -> DataFrame:
     """``ad_id, minutes_json`` from ``ad_id, ts (minute start), click_count``, oldest minute first."""
-    from shopflow.functions.jsoncols import pairs_json
-    from shopflow.functions.timecols import minute_label
-
     grouped = per_minute.groupBy("ad_id").agg(F.array_sort(F.collect_list(F.struct("ts", "click_count"))).alias("_m"))
     labelled = F.transform("_m", lambda e: F.struct(minute_label(e["ts"]).alias("k"), e["click_count"].alias("v")))
     return grouped.select("ad_id", pairs_json(labelled, "k", "v").alias("minutes_json"))

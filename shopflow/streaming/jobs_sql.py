@@ -10,7 +10,8 @@ from shopflow.sqlparts import CLICKS_CTE, day
 AD_CLICK_INGEST_SQL = f"""WITH {CLICKS_CTE}
 SELECT ts, area, city, user_id, ad_id, {day()} AS day, kafka_partition, kafka_offset FROM clicks"""
 
-STREAM_SOURCE_SQL = """SELECT DISTINCT value, kafka_partition, kafka_offset, ingest_ts FROM ad_click_log"""
+STREAM_SOURCE_SQL = """SELECT DISTINCT value, kafka_partition, kafka_offset, timezone('UTC', ingest_ts) AS ingest_ts
+FROM ad_click_log"""
 
 AD_STREAM_JOB_SQL = AD.AD_CLICKS_ADMITTED_SQL
 STREAM_REFRESHED_FILTER_SQL = AD.AD_CLICKS_ADMITTED_SQL
