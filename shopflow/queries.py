@@ -18,9 +18,27 @@ from shopflow.operators import sessions as S
 from shopflow.plans import categories as PC
 from shopflow.plans import funnel as FN
 from shopflow.plans import regions as R
+from shopflow.plans.reports import area_funnel_report, category_report, new_task_id
+from shopflow.sinks.jdbc import category_rows, conversion_rows, session_rows
+from shopflow.sinks.tables import ensure_database, replace_table
 from shopflow.sources import adlog as L
 from shopflow.sources import tables as T
 from shopflow.sources.conditions import Condition, load_condition, load_conditions
+from shopflow.streaming.jobs import (
+    Stores,
+    admit_clicks,
+    capped_counter,
+    daily_counts,
+    first_click_per_day,
+    first_seen,
+    ingest_clicks,
+    land_records,
+    minute_counts,
+    quarantine_lines,
+    slide_buckets,
+)
+from shopflow.streaming.source import file_ad_stream, unique_stream_records
+from shopflow.workspace import checkpoint_root, run_folder
 
 
 def _cond(spark: SparkSession, base: str) -> Condition:
@@ -329,8 +347,6 @@ REPORT_DATABASE = "shopflow"
 
 def _database(spark: SparkSession) -> str:
     """The report database, kept under the checkpoint folder, one location per application."""
-    from shopflow.sinks.tables import ensure_database
-    from shopflow.workspace import checkpoint_root
 
     app = spark.sparkContext.applicationId
     ensure_database(spark, REPORT_DATABASE, f"{checkpoint_root(spark)}/shopflow/warehouse-{app}")
@@ -338,8 +354,6 @@ def _database(spark: SparkSession) -> str:
 
 
 def action_log_load(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.sinks.tables import replace_table
-
     table = f"{_database(spark)}.user_visit_action"
     # folders per landing date: the date bounds of job conditions then prune whole days
     replace_table(T.action_log(spark, base), table, partition_by=("date",))
@@ -347,37 +361,27 @@ def action_log_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offline_category_report(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.plans.reports import category_report
-
     return category_report(_act(spark, base), _users(spark, base), _cond(spark, base), _database(spark))
 
 
 def offline_area_funnel_report(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.plans.reports import area_funnel_report
-
     acts, cities, products = _dims(spark, base)
     return area_funnel_report(acts, _users(spark, base), cities, products, _cond(spark, base), _database(spark))
 
 
 def jdbc_overwrite(spark: SparkSession, base: str) -> DataFrame:
     """The rows the category table receives, in its column layout."""
-    from shopflow.sinks.jdbc import category_rows
-
     return category_rows(category_top10(spark, base))
 
 
 def jdbc_append(spark: SparkSession, base: str) -> DataFrame:
     """The rows one run appends to the session table, in its column layout."""
-    from shopflow.plans.reports import new_task_id
-    from shopflow.sinks.jdbc import session_rows
 
     return session_rows(category_top_sessions(spark, base), new_task_id())
 
 
 def jdbc_batch_insert(spark: SparkSession, base: str) -> DataFrame:
     """The rows one run inserts into the conversion table, in its column layout."""
-    from shopflow.plans.reports import new_task_id
-    from shopflow.sinks.jdbc import conversion_rows
 
     return conversion_rows(page_conversion(spark, base), new_task_id())
 
@@ -388,10 +392,6 @@ AD_LOG_FILE = "ad_click_log.parquet"
 
 
 def _stream_setup(spark: SparkSession, base: str, job: str):
-    from shopflow.streaming.jobs import Stores
-    from shopflow.streaming.source import file_ad_stream, unique_stream_records
-    from shopflow.workspace import run_folder
-
     stores = Stores(run_folder(spark, job))
     records = unique_stream_records(file_ad_stream(spark, base, AD_LOG_FILE))
     return stores, records
@@ -403,16 +403,12 @@ def _finish(*running) -> None:
 
 
 def ad_click_ingest(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import ingest_clicks
-
     stores, records = _stream_setup(spark, base, "ad_click_ingest")
     _finish(ingest_clicks(records, stores))
     return stores.clicks.latest(spark)
 
 
 def ad_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import admit_clicks, daily_counts, minute_counts, quarantine_lines
-
     stores, records = _stream_setup(spark, base, "ad_stream_job")
     clicks = L.parse_lines(records)
     _finish(
@@ -425,16 +421,12 @@ def ad_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_active_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import first_seen, quarantine_lines
-
     stores, records = _stream_setup(spark, base, "daily_active_stream_job")
     _finish(quarantine_lines(records, stores, strict=True), first_seen(L.parse_lines(records, strict=True), stores))
     return stores.first_seen.latest(spark)
 
 
 def stream_source(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import land_records
-
     stores, records = _stream_setup(spark, base, "stream_source")
     out = f"{stores.root}/records"
     _finish(land_records(records, out, stores.checkpoint("records")))
@@ -442,24 +434,18 @@ def stream_source(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_running_count(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import daily_counts
-
     stores, records = _stream_setup(spark, base, "stream_running_count")
     _finish(daily_counts(L.parse_lines(records), stores))
     return stores.daily.latest(spark)
 
 
 def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import daily_counts
-
     stores, records = _stream_setup(spark, base, "keyed_upsert")
     _finish(daily_counts(L.parse_lines(records), stores))
     return stores.daily_hash.latest(spark)
 
 
 def stream_micro_batch(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import daily_counts
-
     stores, records = _stream_setup(spark, base, "stream_micro_batch")
     _finish(daily_counts(L.parse_lines(records), stores))
     return stores.top3.latest(spark)
@@ -469,48 +455,36 @@ STREAM_LATENESS = "2 hours"
 
 
 def stream_watermark(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import daily_counts
-
     stores, records = _stream_setup(spark, base, "stream_watermark")
     _finish(daily_counts(L.parse_lines(records), stores, lateness=STREAM_LATENESS))
     return stores.daily.latest(spark)
 
 
 def set_store(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import admit_clicks
-
     stores, records = _stream_setup(spark, base, "set_store")
     _finish(admit_clicks(L.parse_lines(records), stores))
     return stores.blacklist.members(spark)
 
 
 def stream_refreshed_filter(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import admit_clicks
-
     stores, records = _stream_setup(spark, base, "stream_refreshed_filter")
     _finish(admit_clicks(L.parse_lines(records), stores))
     return stores.admitted.latest(spark)
 
 
 def stream_capped_counter(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import capped_counter
-
     stores, records = _stream_setup(spark, base, "stream_capped_counter")
     _finish(capped_counter(L.parse_lines(records), stores))
     return stores.capped.latest(spark)
 
 
 def stream_sliding_window(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import slide_buckets
-
     stores, records = _stream_setup(spark, base, "stream_sliding_window")
     _finish(slide_buckets(L.parse_lines(records), stores))
     return AD.sliding_window_counts(stores.buckets.latest(spark))
 
 
 def stream_dedup(spark: SparkSession, base: str) -> DataFrame:
-    from shopflow.streaming.jobs import first_click_per_day
-
     stores, records = _stream_setup(spark, base, "stream_dedup")
     out = f"{stores.root}/first_clicks"
     _finish(first_click_per_day(L.parse_lines(records, strict=True), out, stores.checkpoint("first_clicks")))
