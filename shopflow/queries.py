@@ -392,7 +392,8 @@ AD_LOG_FILE = "ad_click_log.parquet"
 
 
 def _stream_setup(spark: SparkSession, base: str, job: str):
-    stores = Stores(run_folder(spark, job))
+    # state partitions follow the cluster's parallelism, not a fixed shuffle setting
+    stores = Stores(run_folder(spark, job), state_partitions=spark.sparkContext.defaultParallelism)
     records = unique_stream_records(file_ad_stream(spark, base, AD_LOG_FILE))
     return stores, records
 
@@ -429,7 +430,7 @@ def daily_active_stream_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_source(spark: SparkSession, base: str) -> DataFrame:
     stores, records = _stream_setup(spark, base, "stream_source")
     out = f"{stores.root}/records"
-    _finish(land_records(records, out, stores.checkpoint("records")))
+    _finish(land_records(records, out, stores.checkpoint("records"), partitions=stores.state_partitions))
     return spark.read.schema("value string, kafka_partition int, kafka_offset long, ingest_ts timestamp").parquet(out)
 
 
@@ -487,5 +488,9 @@ def stream_sliding_window(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, base: str) -> DataFrame:
     stores, records = _stream_setup(spark, base, "stream_dedup")
     out = f"{stores.root}/first_clicks"
-    _finish(first_click_per_day(L.parse_lines(records, strict=True), out, stores.checkpoint("first_clicks")))
+    _finish(
+        first_click_per_day(
+            L.parse_lines(records, strict=True), out, stores.checkpoint("first_clicks"), partitions=stores.state_partitions
+        )
+    )
     return spark.read.schema("day string, user_id string, ts long").parquet(out)

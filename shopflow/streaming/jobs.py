@@ -17,6 +17,7 @@ a batch that is replayed after a failure leaves the same content.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from dataclasses import dataclass
 
@@ -69,9 +70,15 @@ BUCKET_SCHEMA = _schema(("ad_id", _S), ("bucket", _L), ("n", _L))
 
 @dataclass(frozen=True)
 class Stores:
-    """Where one deployment keeps its checkpoints and stores."""
+    """Where one deployment keeps its checkpoints and stores.
+
+    ``state_partitions`` is the number of state-store partitions of the
+    stateful queries; a query keeps the number it first started with in its
+    checkpoint. ``None`` takes the session's ``spark.sql.shuffle.partitions``.
+    """
 
     root: str
+    state_partitions: int | None = None
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
@@ -133,15 +140,35 @@ class Stores:
         return VersionedStore(f"{self.root}/slide_buckets", BUCKET_SCHEMA, ["ad_id", "bucket"])
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streaming queries with ``n`` state partitions, leaving the session's setting as it was.
+
+    A query copies the session's settings when it starts, so the setting only
+    needs to hold while ``start()`` runs.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start(df: DataFrame, stores: Stores, job: str, batch_fn, trigger: dict, mode: str = "update") -> StreamingQuery:
-    return (
+    writer = (
         df.writeStream.queryName(f"{job}_{abs(hash(stores.root)) % 10**8}")
         .outputMode(mode)
         .foreachBatch(batch_fn)
         .option("checkpointLocation", stores.checkpoint(job))
         .trigger(**trigger)
-        .start()
     )
+    with state_partitions(df.sparkSession, stores.state_partitions):
+        return writer.start()
 
 
 def _days_of(df: DataFrame) -> DataFrame:
@@ -404,7 +431,12 @@ def slide_buckets(clicks: DataFrame, stores: Stores, trigger: dict = AVAILABLE_N
 
 
 def first_click_per_day(
-    strict_clicks: DataFrame, out_dir: str, checkpoint: str, lateness: str | None = None, trigger: dict = AVAILABLE_NOW
+    strict_clicks: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    lateness: str | None = None,
+    trigger: dict = AVAILABLE_NOW,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit the first click seen per (day, user) once, appended to Parquet with exactly-once file commits.
 
@@ -417,24 +449,28 @@ def first_click_per_day(
     else:
         events = dated.withColumn("event_time", event_timestamp("ts")).withWatermark("event_time", lateness)
         firsts = events.dropDuplicatesWithinWatermark(["day", "user_id"]).select("day", "user_id", "ts")
-    return (
+    writer = (
         firsts.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
-        .start()
     )
+    with state_partitions(strict_clicks.sparkSession, partitions):
+        return writer.start()
 
 
-def land_records(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+def land_records(
+    records: DataFrame, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW, partitions: int | None = None
+) -> StreamingQuery:
     """Append unique records to Parquet; offsets and file commits live in the checkpoint."""
-    return (
+    writer = (
         records.select("value", "kafka_partition", "kafka_offset", "ingest_ts")
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
-        .start()
     )
+    with state_partitions(records.sparkSession, partitions):
+        return writer.start()
