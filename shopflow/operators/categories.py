@@ -18,10 +18,6 @@ from shopflow.operators.ranking import top_k_global
 _KIND_INPUTS = ["click_category_id", "order_category_ids", "pay_category_ids"]
 
 
-def with_kind(actions: DataFrame) -> DataFrame:
-    return actions.withColumn("kind", action_kind())
-
-
 def category_mentions(actions: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """One row per category mention: ``keep..., kind, category_id`` (``7,7`` gives two rows).
 

@@ -63,14 +63,6 @@ def _reason(line: Column, strict: bool) -> Column:
     return out.when(~_accepts(line, strict), F.lit("bad_ts"))
 
 
-def lenient_reason(line: Column) -> Column:
-    return _reason(line, strict=False)
-
-
-def strict_reason(line: Column) -> Column:
-    return _reason(line, strict=True)
-
-
 def parse_lines(records: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` into ``ts, area, city, user_id, ad_id`` plus the record key and ``keep`` columns.
 
