@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import percent_text
-from shopflow.plans.conditions import age_holds, any_of, users_by_age
+from shopflow.plans.conditions import any_of, users_by_age
 from shopflow.sources.conditions import Condition
 
 FUNNEL_COLUMNS = ["from_page", "to_page", "hop_count", "visit_count", "conversion_rate"]
@@ -47,19 +47,29 @@ def _by_condition(conds: Sequence[Condition], build) -> Column:
 def flow_actions(actions: DataFrame, users: DataFrame, conds: Sequence[Condition]) -> DataFrame:
     """``cond_name, session_id, page_id, action_time``: each condition's actions on its flow pages.
 
-    Dates and flow pages are checked before the user join; the join then
-    copies an action once per user row that passes the condition's ages, as
-    the inner user join does.
+    Actions meeting any condition's dates and flow pages are joined to their
+    user rows (one copy per user row, as the inner user join gives), then
+    shuffled once by session. Only after that shuffle is each action tagged
+    with the conditions it meets, so the shuffle moves every action once
+    however many conditions overlap, and the per-condition session windows
+    reuse the session partitioning without another exchange.
     """
     for c in conds:
         c.warn_unused()
-    names = F.array(*[F.when(_flow_predicate(c), F.lit(c.name)) for c in conds])
-    tagged = actions.where(any_of([_flow_predicate(c) for c in conds])).select(
-        "user_id", "session_id", "page_id", "action_time", F.explode(F.filter(names, lambda x: x.isNotNull())).alias("cond_name")
+    candidates = actions.where(any_of([_flow_predicate(c) for c in conds])).select(
+        "user_id", "session_id", "page_id", "action_time", "date"
+    )
+    joined = candidates.join(users_by_age(users), "user_id", "inner").repartition("session_id")
+    names = F.array(*[F.when(_flow_predicate(c) & c.age_predicate("age"), F.lit(c.name)) for c in conds])
+    tagged = joined.select(
+        "session_id",
+        "page_id",
+        "action_time",
+        "user_rows",
+        F.explode(F.filter(names, lambda x: x.isNotNull())).alias("cond_name"),
     )
-    joined = tagged.join(users_by_age(users), "user_id", "inner").where(age_holds(conds))
     copies = F.explode(F.array_repeat(F.lit(1), F.col("user_rows").cast("int")))
-    return joined.select("cond_name", "session_id", "page_id", "action_time", copies.alias("_copy")).drop("_copy")
+    return tagged.select("cond_name", "session_id", "page_id", "action_time", copies.alias("_copy")).drop("_copy")
 
 
 def with_next_page(rows: DataFrame, partition: Sequence[str] = ("cond_name", "session_id")) -> DataFrame:
