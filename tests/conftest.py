@@ -7,7 +7,6 @@ import tempfile
 import warnings
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -48,10 +47,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
-    if not SparkConf().get("spark.checkpoint.dir", None):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # use the configured checkpoint folder; only a session without one gets a fresh local folder
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     warnings.filterwarnings("ignore", message=".*filter nothing.*")
     yield session
     session.stop()
