@@ -95,3 +95,76 @@ def test_category_counts_match_brute_force(spark, rows):
     want_counts, want_touches = _brute(rows)
     assert compare.spark_rows(CAT.category_action_counts(acts)) == want_counts
     assert compare.spark_rows(CAT.category_session_counts(acts)) == want_touches
+
+
+CLICK_ROWS = st.lists(
+    st.tuples(
+        st.integers(min_value=0, max_value=3 * 86_400_000 - 1),  # ms within three UTC days
+        st.sampled_from(["u1", "u2", "u3"]),
+        st.sampled_from(["1", "2"]),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+def _admitted_brute(rows, threshold):
+    ordered = sorted((ts, 0, off, user, ad) for off, (ts, user, ad) in enumerate(rows))
+    counts, banned_at, kept = Counter(), {}, []
+    for ts, part, off, user, ad in ordered:
+        if user in banned_at:
+            continue
+        key = (ts // 86_400_000, user, ad)
+        counts[key] += 1
+        kept.append(off)
+        if counts[key] > threshold:
+            banned_at[user] = off
+    return sorted(kept), sorted(banned_at)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=CLICK_ROWS)
+def test_admission_matches_brute_force(spark, rows):
+    lines = [f"{ts},N,A,{user},{ad}" for ts, user, ad in rows]
+    clicks = L.parse_ad_lines(B.ad_log(spark, lines))
+    want_kept, want_banned = _admitted_brute(rows, 2)
+    got_kept = sorted(r["kafka_offset"] for r in AD.ad_clicks_admitted(clicks, 2).collect())
+    got_banned = sorted(r["user_id"] for r in AD.ad_blacklist(clicks, 2).collect())
+    assert got_kept == want_kept
+    assert got_banned == want_banned
+
+
+SESSION_ROWS = st.lists(
+    st.tuples(st.sampled_from(["s1", "s2"]), st.integers(min_value=0, max_value=5), st.integers(min_value=1, max_value=5)),
+    min_size=1,
+    max_size=25,
+)
+
+
+def _conversion_brute(rows, flow):
+    pages = set(flow)
+    steps = {(a, b) for a, b in zip(flow, flow[1:])}
+    visits, hops = Counter(), Counter()
+    for session in {r[0] for r in rows}:
+        seq = sorted((t, p) for s, t, p in rows if s == session and p in pages)
+        for _, p in seq:
+            visits[p] += 1
+        for (_, a), (_, b) in zip(seq, seq[1:]):
+            if (a, b) in steps:
+                hops[(a, b)] += 1
+    return {(a, b): (n, visits[a]) for (a, b), n in hops.items()}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=SESSION_ROWS)
+def test_conversion_matches_brute_force(spark, rows):
+    from shopflow.plans import funnel as FN
+
+    flow = (1, 2, 3, 2)
+    acts = B.actions(
+        spark,
+        [dict(date="2024-05-01", user_id=1, session_id=s, action_time=f"2024-05-01 00:00:0{t}", page_id=p) for s, t, p in rows],
+    )
+    users = B.users(spark, [(1, "u", "U", 30, None, "F")])
+    got = {(r[0], r[1]): (r[2], r[3]) for r in FN.page_conversion(acts, users, Condition(target_page_flow=flow)).collect()}
+    assert got == _conversion_brute(rows, flow)
