@@ -389,6 +389,7 @@ def jdbc_batch_insert(spark: SparkSession, base: str) -> DataFrame:
 # --- ad clicks, streaming ---------------------------------------------------
 
 AD_LOG_FILE = "ad_click_log.parquet"
+LANDED_SCHEMA = "value string, kafka_partition int, kafka_offset long, ingest_ts timestamp"
 
 
 def _stream_setup(spark: SparkSession, base: str, job: str):
@@ -411,9 +412,13 @@ def ad_click_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def ad_stream_job(spark: SparkSession, base: str) -> DataFrame:
     stores, records = _stream_setup(spark, base, "ad_stream_job")
-    clicks = L.parse_lines(records)
+    # unique records land once through the exactly-once file sink; the four jobs read them without de-duplication
+    landed = f"{stores.root}/records"
+    _finish(land_records(records, landed, stores.checkpoint("records"), partitions=stores.state_partitions))
+    unique = spark.readStream.schema(LANDED_SCHEMA).parquet(landed)
+    clicks = L.parse_lines(unique)
     _finish(
-        quarantine_lines(records, stores),
+        quarantine_lines(unique, stores),
         admit_clicks(clicks, stores),
         daily_counts(clicks, stores),
         minute_counts(clicks, stores),
@@ -431,7 +436,7 @@ def stream_source(spark: SparkSession, base: str) -> DataFrame:
     stores, records = _stream_setup(spark, base, "stream_source")
     out = f"{stores.root}/records"
     _finish(land_records(records, out, stores.checkpoint("records"), partitions=stores.state_partitions))
-    return spark.read.schema("value string, kafka_partition int, kafka_offset long, ingest_ts timestamp").parquet(out)
+    return spark.read.schema(LANDED_SCHEMA).parquet(out)
 
 
 def stream_running_count(spark: SparkSession, base: str) -> DataFrame:
