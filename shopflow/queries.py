@@ -428,7 +428,10 @@ def ad_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_active_stream_job(spark: SparkSession, base: str) -> DataFrame:
     stores, records = _stream_setup(spark, base, "daily_active_stream_job")
-    _finish(quarantine_lines(records, stores, strict=True), first_seen(L.parse_lines(records, strict=True), stores))
+    landed = f"{stores.root}/records"
+    _finish(land_records(records, landed, stores.checkpoint("records"), partitions=stores.state_partitions))
+    unique = spark.readStream.schema(LANDED_SCHEMA).parquet(landed)
+    _finish(quarantine_lines(unique, stores, strict=True), first_seen(L.parse_lines(unique, strict=True), stores))
     return stores.first_seen.latest(spark)
 
 
