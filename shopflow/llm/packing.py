@@ -8,7 +8,6 @@ What the driver holds depends on the sequence length, not on the number of docum
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,30 +28,43 @@ CACHED_WORDS = 500_000
 GRAIN = 64  # pieces are cut for filling at multiples of so many ids
 
 
+class _Words(dict):
+    """Ids of words as little-endian 32-bit bytes, encoded when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.whole, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha():  # no rule of the tokenizer but lower case applies
+            ids = np.array([t.id for t in self.model.tokenize(word.lower())], "<u4").tobytes()
+        else:
+            ids = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
-    """Token ids of whole texts as little-endian 32-bit bytes.
+    """Token ids of whole texts as little-endian 32-bit bytes, with repeated words encoded once.
 
-    The tokenizer must treat what lies between spaces and line ends on its own and drop both, so repeated words are
-    encoded once. Its other rules, for any other white space too, are the tokenizer's.
+    For tokenizers that lower-case, drop white space, and treat words and the punctuation after them on their own;
+    others are refused. Any other text and white space goes through the tokenizer itself.
     """
 
     def __init__(self, path: str, end: int):
-        self.tokenizer = Tokenizer.from_file(path)
+        tokenizer = Tokenizer.from_file(path)
         self.end = int(end).to_bytes(4, "little")
-        self.words: dict[str, bytes] = {}
+        self.words = _Words(tokenizer)
+        probe = "Some words, \n of Text."
+        if self.encode(probe)[:-4] != np.array(tokenizer.encode(probe, add_special_tokens=False).ids, "<u4").tobytes():
+            raise ValueError(f"{path} doesn't encode words on their own")
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` and the end id."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.words
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words)) + self.end
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))) + self.end
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, end: int, sequence: int = SEQUENCE) -> DataFrame:
@@ -62,7 +74,6 @@ def cut_documents(documents: DataFrame, tokenizer: str, end: int, sequence: int
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TextEncoder(tokenizer, end)
         for batch in batches:
             rows = []
