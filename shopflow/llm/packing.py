@@ -24,7 +24,7 @@ from shopflow.llm.numbering import numbered
 from shopflow.llm.storage import stored
 
 SEQUENCE = 4096
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 GRAIN = 64  # pieces are cut for filling at multiples of so many ids
 
 
@@ -35,11 +35,11 @@ class _Words(dict):
         self.whole, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():  # no rule of the tokenizer but lower case applies
+        if word.isascii() and word.isalpha():  # no rule of the tokenizer but lower case applies
             ids = np.array([t.id for t in self.model.tokenize(word.lower())], "<u4").tobytes()
         else:
             ids = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
