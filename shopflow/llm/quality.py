@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from operator import eq
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -21,29 +24,40 @@ SAMPLE = 20_000  # labelled texts to learn from, about
 TREES, DEPTH = 20, 3
 PENALTY = 0.0005
 
-#: Characters whose share of a text is a statistic.
+#: Characters whose share of a text's bytes is a statistic.
 CHARACTERS = {
-    "capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÇÈÉÊËÍÎÑÓÔÖÚÙÜ",
-    "digits": "0123456789",
-    "symbols": "#$%&*+<=>@[]^_`{}~\\",
-    "exclamations": "!",
-    "bars": "|",
-    "breaks": "\n",
-    "stops": ".,;:?",
+    "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "digits": b"0123456789",
+    "symbols": b"#$%&*+<=>@[]^_`{}~\\",
+    "exclamations": b"!",
+    "bars": b"|",
+    "breaks": b"\n",
+    "stops": b".,;:?",
 }
+STATISTICS = [*CHARACTERS, "words", "letters_a_word", "distinct_words", "repeated_words"]
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text; a null text counts as empty, and an empty text has 0 everywhere but in ``words``."""
-    text = F.coalesce(text, F.lit(""))
-    size = F.greatest(F.length(text), F.lit(1))
-    words = F.split(F.trim(F.lower(text)), r"\s+")
-    out = {k: 1 - F.length(F.translate(text, v, "")) / size for k, v in CHARACTERS.items()}
-    out["words"] = F.size(words).cast("double")
-    out["letters_a_word"] = F.length(text) / F.size(words)
-    out["distinct_words"] = F.size(F.array_distinct(words)) / F.size(words)
-    out["repeated_words"] = F.regexp_count(text, F.lit(r"(?<!\S)(\S+)\s(?=\1(?!\S))")) / F.size(words)
-    return out
+def statistics(text: str | None) -> list[float]:
+    """The STATISTICS of a whole text; all are 0 for a null text and for one without words."""
+    text = text or ""
+    words = text.lower().split()
+    if not words:
+        return [0.0] * len(STATISTICS)
+    raw = text.encode("utf-8", "replace")
+    seen = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
+    shares = [float(seen[list(c)].sum()) / len(raw) for c in CHARACTERS.values()]
+    n = len(words)
+    return [*shares, float(n), len(text) / n, len(set(words)) / n, sum(map(eq, words, words[1:])) / n]
+
+
+def text_statistics(text: Column) -> Column:
+    """A struct of the STATISTICS of a text column."""
+
+    @F.pandas_udf(", ".join(f"{n} double" for n in STATISTICS))
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([statistics(t) for t in texts], columns=STATISTICS, dtype=float)
+
+    return measure(text)
 
 
 @dataclass(frozen=True)
@@ -52,10 +66,10 @@ class Rule:
 
     bounds: tuple[tuple[str, str, float], ...]
 
-    def column(self) -> Column:
+    def column(self, statistics: Column) -> Column:
         out = F.lit(True)
         for name, side, bound in self.bounds:
-            out = out & (F.col(name) <= bound if side == "<=" else F.col(name) > bound)
+            out = out & (statistics[name] <= bound if side == "<=" else statistics[name] > bound)
         return out.cast("double")
 
 
@@ -66,11 +80,11 @@ class RuleEnsemble:
     intercept: float
     rules: tuple[tuple[Rule, float], ...]
 
-    def score(self) -> Column:
-        """The score as an expression over the columns of ``text_statistics``."""
+    def score(self, statistics: Column) -> Column:
+        """The score as an expression over a struct of ``text_statistics``."""
         total = F.lit(self.intercept)
         for rule, weight in self.rules:
-            total = total + rule.column() * weight
+            total = total + rule.column(statistics) * weight
         return 1 / (1 + F.exp(-total))
 
 
@@ -93,22 +107,20 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> RuleEnsemble:
     labelled = labelled.where("quality in (0, 1)")
     share = min(1, sample / max(labelled.count(), 1))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000)
-    statistics = text_statistics(F.col("text"))
-    names = list(statistics)
     rows = stored(
-        labelled.where(draw).select(F.col("quality").cast("double").alias("label"), "text")
-        .select("label", *[c.cast("double").alias(n) for n, c in statistics.items()]),
+        labelled.where(draw).select(F.col("quality").cast("double").alias("label"), text_statistics(F.col("text")).alias("s"))
+        .select("label", "s.*"),
         "quality-sample",
     ).coalesce(4)
     mean = rows.agg(F.avg("label")).first()[0]
     if mean in (None, 0.0, 1.0):
         return RuleEnsemble(0.0 if mean is None else 20 * mean - 10, ())
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("label", "features")
+    vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(rows).select("label", "features")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="0.5", seed=1).fit(vectors)
-    rules = list(dict.fromkeys(r for t in forest.trees for r in _paths(t.toDebugString, names)))
+    rules = list(dict.fromkeys(r for t in forest.trees for r in _paths(t.toDebugString, STATISTICS)))
     if not rules:
         return RuleEnsemble(20 * mean - 10, ())
-    tested = rows.select("label", array_to_vector(F.array(*[r.column() for r in rules])).alias("features"))
+    tested = rows.select("label", array_to_vector(F.array(*[r.column(F.struct(*STATISTICS)) for r in rules])).alias("features"))
     model = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60, standardization=False).fit(tested)
     weights = model.coefficients.toArray().tolist()
     return RuleEnsemble(model.intercept, tuple((r, w) for r, w in zip(rules, weights) if w))
@@ -116,6 +128,5 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> RuleEnsemble:
 
 def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
     """``documents(text, ...)`` with the column ``score``; null and empty texts are scored like any other."""
-    statistics = {f"_{n}": c.cast("double") for n, c in text_statistics(F.col("text")).items()}
-    plain = RuleEnsemble(model.intercept, tuple((Rule(tuple((f"_{n}", s, b) for n, s, b in r.bounds)), w) for r, w in model.rules))
-    return documents.withColumns(statistics).withColumn("score", plain.score()).drop(*statistics)
+    measured = documents.withColumn("_statistics", text_statistics(F.col("text")))
+    return measured.withColumn("score", model.score(F.col("_statistics"))).drop("_statistics")
