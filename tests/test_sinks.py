@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +160,19 @@ def test_partitioned_replace_prunes_by_date(spark, scratch):
     with contextlib.redirect_stdout(out):
         one_day.explain()
     assert "PartitionFilters: [isnotnull(date" in out.getvalue()
+
+
+def test_interrupted_snapshot_loses_nothing(spark, scratch):
+    """A snapshot folder without its success marker is ignored, also by the replay of its own batch."""
+    from shopflow.sinks.stores import SetStore
+
+    store = SetStore(scratch)
+    members = lambda *names: spark.createDataFrame([(n,) for n in names], "member string")
+    store.add(spark, members("u1", "u2"), 1)
+    store.add(spark, members("u3"), 99)
+    os.makedirs(f"{scratch}/snapshots/upto=100")
+    for _ in range(2):  # the second replay finds a finished snapshot of the same batch
+        store.add(spark, members("u4"), 100)
+        assert {r["member"] for r in store.members(spark).collect()} == {"u1", "u2", "u3", "u4"}
+    store.add(spark, members("u5"), 201)
+    assert {r["member"] for r in store.members(spark).collect()} == {"u1", "u2", "u3", "u4", "u5"}
