@@ -32,6 +32,8 @@ REJECT_COLUMNS = ["value", "kafka_partition", "kafka_offset", "reason"]
 _LENIENT_LINE = r"^[0-9]+(,[^,]*){4,}$"
 # Strict: the time may carry blanks around it, and there are exactly five fields.
 _STRICT_LINE = r"^ *[0-9]+ *(,[^,]*){4}$"
+# The last millisecond of year 9999, where Spark's timestamps end; later times, such as nanoseconds, are refused.
+LAST_MS = 253_402_300_799_999
 
 
 def unique_records(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -51,7 +53,7 @@ def _line(value: Column) -> Column:
 def _accepts(line: Column, strict: bool) -> Column:
     first = F.trim(F.substring_index(line, ",", 1))
     pattern = _STRICT_LINE if strict else _LENIENT_LINE
-    return line.rlike(pattern) & first.try_cast("long").isNotNull()
+    return line.rlike(pattern) & F.coalesce(first.try_cast("long") <= F.lit(LAST_MS), F.lit(False))
 
 
 def _reason(line: Column, strict: bool) -> Column:

@@ -164,11 +164,12 @@ def parse_condition_table(conditions: DataFrame) -> DataFrame:
     """
     parsed = F.from_json(
         F.col("params_json"),
-        _PARAMS_SCHEMA,
-        {"allowUnquotedFieldNames": "true", "mode": "PERMISSIVE"},
+        T.StructType([*_PARAMS_SCHEMA.fields, T.StructField("_broken", T.StringType())]),
+        {"allowUnquotedFieldNames": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"},
     )
-    looks_like_object = F.trim(F.col("params_json")).startswith("{")
-    return conditions.select("cond_name", F.when(looks_like_object, parsed).alias("params"))
+    readable = F.trim(F.col("params_json")).startswith("{") & F.col("_parsed._broken").isNull()
+    params = F.struct(*[F.col(f"_parsed.{f}").alias(f) for f in _PARAMS_SCHEMA.fieldNames()])
+    return conditions.withColumn("_parsed", parsed).select("cond_name", F.when(readable, params).alias("params"))
 
 
 def load_conditions(conditions: DataFrame) -> list[Condition]:
