@@ -59,3 +59,11 @@ def event_timestamp(ts_ms: str | Column = "ts") -> Column:
 def minute_start(ts_ms: str | Column = "ts") -> Column:
     """Start of the UTC minute holding the instant, as a ``TIMESTAMP``."""
     return F.timestamp_seconds(F.floor(_col(ts_ms) / F.lit(60_000)) * F.lit(60))
+
+
+def epoch_second(text: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC as seconds since 1970; null if it cannot be read."""
+    c = _col(text)
+    hours, minutes, seconds = (F.substring(c, at, 2).try_cast("long") for at in (12, 15, 18))
+    days = F.unix_date(F.substring(c, 1, 10).try_cast("date")).cast("long")
+    return days * 86_400 + hours * 3600 + minutes * 60 + seconds

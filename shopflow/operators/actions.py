@@ -49,16 +49,6 @@ def filter_condition(actions: DataFrame, users: DataFrame, cond: Condition) -> D
     return join_action_user(dated, aged).select(*ACTION_COLUMNS)
 
 
-def user_multiplicity(users: DataFrame, cond: Condition | None = None) -> DataFrame:
-    """``(user_id, user_rows)``: how many user rows, within the age bounds, carry each id.
-
-    Joining pre-aggregated facts to this instead of to raw user rows gives the
-    same totals as the row-copying inner join, weighted by ``user_rows``.
-    """
-    kept = users if cond is None else users.where(cond.age_predicate("age"))
-    return kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_rows"))
-
-
 def classify_action(actions: DataFrame) -> DataFrame:
     """``date, session_id, action_time, page_id, kind`` with kind click, order, pay or other."""
     return actions.select("date", "session_id", "action_time", "page_id", action_kind().alias("kind"))

@@ -210,3 +210,27 @@ def slide_buckets(clicks: DataFrame, slide_s: int = SLIDE_SECONDS) -> DataFrame:
     """``ad_id, bucket, n``: clicks per ad and slide-sized bucket of event time."""
     bucket = F.floor(F.col("ts") / F.lit(slide_s * 1000)).cast("long")
     return clicks.groupBy("ad_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def busiest_window(bucket_counts: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """``ad_id, window_start, window_end, click_count``: each ad's window with most clicks, the earliest of equals.
+
+    Sliding a window forward adds clicks only when a bucket enters at its end, so the earliest fullest window ends
+    with an occupied bucket and only those windows are summed. Buckets are grouped by day, with the buckets that
+    reach into the next day placed there too, so one ad's history is spread over many tasks.
+    """
+    reach = window_s // slide_s - 1
+    per_day = 86_400 // slide_s
+    bucket = F.col("bucket")
+    day = F.floor(bucket / F.lit(per_day))
+    placed = bucket_counts.withColumn("_day", F.explode(F.array_distinct(F.array(day, F.floor((bucket + reach) / F.lit(per_day))))))
+    ending = Window.partitionBy("ad_id", "_day").orderBy("bucket").rangeBetween(-reach, Window.currentRow)
+    sums = placed.withColumn("_clicks", F.sum("n").over(ending)).where(F.col("_day") == day)
+    best = sums.groupBy("ad_id").agg(F.min(F.struct((-F.col("_clicks")).alias("neg"), "bucket")).alias("_best"))
+    start = (F.col("_best.bucket") - F.lit(reach)) * F.lit(slide_s)
+    return best.select(
+        "ad_id",
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + F.lit(window_s)).alias("window_end"),
+        (-F.col("_best.neg")).alias("click_count"),
+    )

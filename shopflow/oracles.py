@@ -10,6 +10,7 @@ from shopflow.operators import ads_sql as AD
 from shopflow.plans import categories_sql as C
 from shopflow.plans import funnel_sql as FN
 from shopflow.plans import regions_sql as R
+from shopflow.plans import shopping_sql as SH
 from shopflow.sources import adlog_sql as L
 from shopflow.streaming import jobs_sql as ST
 
@@ -81,4 +82,13 @@ ORACLE_SQL: dict[str, str] = {
     "keyed_upsert": ST.KEYED_UPSERT_SQL,
     "action_log_load": A.ACTION_LOG_LOAD_SQL,
     "jdbc_overwrite": C.JDBC_OVERWRITE_SQL,
+    "purchase_funnel": SH.PURCHASE_FUNNEL_SQL,
+    "bought_together": SH.BOUGHT_TOGETHER_SQL,
+    "sale_mode_report": SH.SALE_MODE_REPORT_SQL,
+    "hot_keywords": SH.HOT_KEYWORDS_SQL,
+    "user_retention": SH.USER_RETENTION_SQL,
+    "condition_audience": SH.CONDITION_AUDIENCE_SQL,
+    "ad_order_attribution": SH.AD_ORDER_ATTRIBUTION_SQL,
+    "ad_busiest_hour": SH.AD_BUSIEST_HOUR_SQL,
+    "stream_dedup_keys": SH.STREAM_DEDUP_KEYS_SQL,
 }

@@ -4,9 +4,9 @@ Both rankings aggregate before they join: actions are first counted per user
 and category (per user, session and category for sessions), and only those
 counts meet the user table, weighted by how many user rows pass the age
 bounds. That equals joining every action to its user rows, but the join and
-its shuffle see one row per user and category instead of every action, and a
-user who owns a large share of the log is collapsed by the partial
-aggregation before any shuffle.
+its shuffle see one row per user and category instead of every action. For the
+session ranking a user who owns a large share of the log keeps a row per
+session and category; adaptive execution splits that user's partition.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.operators.actions import user_multiplicity
 from shopflow.operators.categories import (
     category_action_counts,
     category_mentions,
@@ -27,17 +26,20 @@ from shopflow.operators.categories import (
     semi_join_top_categories,
 )
 from shopflow.operators.ranking import top_k_per_group
-from shopflow.plans.conditions import age_holds, tag_by_date, users_by_age
-from shopflow.sources.conditions import Condition
+from shopflow.plans.conditions import by_condition, users_by_age
+from shopflow.sources.conditions import Condition, condition_table
+
+KIND_COUNTS = ["click_count", "order_count", "pay_count"]
+CATEGORY_COUNT_COLUMNS = ["category_id", *KIND_COUNTS]
+
 
-CATEGORY_COUNT_COLUMNS = ["category_id", "click_count", "order_count", "pay_count"]
 def session_order() -> list:
     """Most actions first, then session id as text."""
     return [F.col("action_count").desc(), F.col("session_id").asc()]
 
 
-def _weighted_totals(per_user: DataFrame, multiplicity: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    joined = per_user.join(multiplicity, "user_id", "inner")
+def _weighted_totals(per_user: DataFrame, users: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    joined = per_user.join(users_by_age(users), "user_id", "inner")
     return joined.groupBy(*keys).agg(
         *[F.sum(F.col(c) * F.col("user_rows")).cast("long").alias(c) for c in counts]
     )
@@ -49,7 +51,7 @@ def condition_category_counts(actions: DataFrame, users: DataFrame, cond: Condit
     dated = actions.where(cond.date_predicate("date"))
     per_user = category_mentions(dated, keep=["user_id"]).groupBy("user_id", "category_id").agg(*kind_counts())
     totals = _weighted_totals(
-        per_user, user_multiplicity(users, cond), ["category_id"], ["click_count", "order_count", "pay_count"]
+        per_user, users.where(cond.age_predicate("age")), ["category_id"], KIND_COUNTS
     )
     return totals.select(*CATEGORY_COUNT_COLUMNS)
 
@@ -72,59 +74,48 @@ def category_top_sessions(
     touches = semi_join_top_categories(explode_categories(dated, keep=["user_id", "session_id"]), top)
     per_user = touches.groupBy("user_id", "session_id", "category_id").agg(F.count(F.lit(1)).alias("action_count"))
     totals = _weighted_totals(
-        per_user, user_multiplicity(users, cond), ["category_id", "session_id"], ["action_count"]
+        per_user, users.where(cond.age_predicate("age")), ["category_id", "session_id"], ["action_count"]
     )
     return top_k_per_group(totals, ["category_id"], session_order(), k, keep_rank=False).select(
         "category_id", "session_id", "action_count"
     )
 
 
-def category_top10_by_condition(
-    actions: DataFrame, users: DataFrame, conds: Sequence[Condition], k: int = 10
-) -> DataFrame:
-    """The category ranking of every condition, in one scan: ``cond_name, rank, category_id, counts``."""
-    tagged = tag_by_date(actions, conds)
-    per_user = (
-        category_mentions(tagged, keep=["cond_name", "user_id"])
-        .groupBy("cond_name", "user_id", "category_id")
-        .agg(*kind_counts())
-    )
-    joined = per_user.join(users_by_age(users), "user_id", "inner").where(age_holds(conds))
-    totals = joined.groupBy("cond_name", "category_id").agg(
-        *[
-            F.sum(F.col(c) * F.col("user_rows")).cast("long").alias(c)
-            for c in ("click_count", "order_count", "pay_count")
-        ]
+def category_top10_by_condition(actions: DataFrame, users: DataFrame, conditions: DataFrame, k: int = 10) -> DataFrame:
+    """The category ranking of every job condition, in one scan: ``cond_name, rank, category_id, counts``.
+
+    Mentions are counted per date, age and category first; conditions only meet those few rows.
+    """
+    keys = ["date", "user_id", "category_id"]
+    per_user = category_mentions(actions, keep=["date", "user_id"]).groupBy(*keys).agg(*kind_counts())
+    counts = _weighted_totals(per_user, users, ["date", "age", "category_id"], KIND_COUNTS)
+    totals = (
+        by_condition(counts, actions, users, condition_table(conditions))
+        .groupBy("cond_name", "category_id")
+        .agg(*[F.sum(c).alias(c) for c in KIND_COUNTS])
     )
-    order = [
-        F.col("click_count").desc(),
-        F.col("order_count").desc(),
-        F.col("pay_count").desc(),
-        F.col("category_id").asc(),
-    ]
+    order = [*[F.col(c).desc() for c in KIND_COUNTS], F.col("category_id").asc()]
     ranked = top_k_per_group(totals, ["cond_name"], order, k, rank_col="rank")
     return ranked.select("cond_name", "rank", *CATEGORY_COUNT_COLUMNS)
 
 
 def category_top_sessions_by_condition(
-    actions: DataFrame, users: DataFrame, conds: Sequence[Condition], k: int = 10
+    actions: DataFrame, users: DataFrame, conditions: DataFrame, k: int = 10
 ) -> DataFrame:
-    """For every condition, its top k categories' k most active sessions, in one scan.
+    """For every job condition, its top k categories' k most active sessions: ``cond_name, category_id, session_id, action_count``.
 
-    ``cond_name, category_id, session_id, action_count``. The top categories of
-    all conditions are at most (conditions x k) rows and are broadcast to
-    restrict the touches before they are counted.
+    Touches are counted per date, user, session and category before conditions are attached.
     """
-    top = category_top10_by_condition(actions, users, conds, k).select("cond_name", "category_id")
-    tagged = tag_by_date(actions, conds)
-    touches = explode_categories(tagged, keep=["cond_name", "user_id", "session_id"])
-    touches = touches.join(F.broadcast(top), ["cond_name", "category_id"], "left_semi")
-    per_user = touches.groupBy("cond_name", "user_id", "session_id", "category_id").agg(
-        F.count(F.lit(1)).alias("action_count")
-    )
-    joined = per_user.join(users_by_age(users), "user_id", "inner").where(age_holds(conds))
-    totals = joined.groupBy("cond_name", "category_id", "session_id").agg(
-        F.sum(F.col("action_count") * F.col("user_rows")).cast("long").alias("action_count")
+    top = category_top10_by_condition(actions, users, conditions, k).select("cond_name", "category_id")
+    keys = ["date", "user_id", "session_id", "category_id"]
+    touches = explode_categories(actions, keep=["date", "user_id", "session_id"])
+    per_user = touches.groupBy(*keys).agg(F.count(F.lit(1)).alias("action_count"))
+    counts = _weighted_totals(per_user, users, ["date", "age", "session_id", "category_id"], ["action_count"])
+    totals = (
+        by_condition(counts, actions, users, condition_table(conditions))
+        .join(top, ["cond_name", "category_id"], "left_semi")
+        .groupBy("cond_name", "category_id", "session_id")
+        .agg(F.sum("action_count").alias("action_count"))
     )
     ranked = top_k_per_group(totals, ["cond_name", "category_id"], session_order(), k, keep_rank=False)
     return ranked.select("cond_name", "category_id", "session_id", "action_count")

@@ -1,10 +1,8 @@
 """Evaluate many job conditions in one pass over the action log.
 
-Instead of scanning the log once per condition, each action is tagged with the
-names of the conditions whose date bounds it meets and exploded over them; the
-age bounds are then applied per tag after the user join. The work grows with
-the number of (action, matching condition) pairs, which is the size of the
-answer's input, never with conditions times the whole log.
+Actions are counted per landing date and user before any condition is looked
+at. Conditions then meet those counts through the dates and ages that each of
+them admits, so the log is read once however many conditions there are.
 """
 
 from __future__ import annotations
@@ -14,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.sources.conditions import Condition
-
 
 def any_of(preds: Sequence[Column]) -> Column:
     """OR of the predicates; as a plain filter it reaches the Parquet scan and skips row groups."""
@@ -25,21 +21,27 @@ def any_of(preds: Sequence[Column]) -> Column:
     return out
 
 
-def tag_by_date(actions: DataFrame, conds: Sequence[Condition], tag: str = "cond_name") -> DataFrame:
-    """One row per (action, condition whose date bounds hold), with the condition's name in ``tag``."""
-    names = F.array(*[F.when(c.date_predicate("date"), F.lit(c.name)) for c in conds])
-    matching = F.filter(names, lambda x: x.isNotNull())
-    prefiltered = actions.where(any_of([c.date_predicate("date") for c in conds]))
-    return prefiltered.withColumn(tag, F.explode(matching))
+def _admitting(values: DataFrame, conditions: DataFrame, low: str, high: str) -> DataFrame:
+    """``value, cond_name`` for each distinct value of a one-column table and each condition whose bounds hold it."""
+    value = F.col(values.columns[0])
+    bounds = F.struct("cond_name", F.col(low).alias("low"), F.col(high).alias("high"))
+    paired = values.distinct().withColumn("_all", conditions.select(F.collect_list(bounds)).scalar()).select(value, F.inline("_all"))
+    holds = (F.col("low").isNull() | (value >= F.col("low"))) & (F.col("high").isNull() | (value <= F.col("high")))
+    return paired.where(holds).select(value, "cond_name")
+
+
+def admitted_dates(actions: DataFrame, conditions: DataFrame) -> DataFrame:
+    """``date, cond_name``: the landing dates of the log that each condition admits."""
+    return _admitting(actions.select("date"), conditions, "start_date", "end_date")
 
 
-def age_holds(conds: Sequence[Condition], tag: str = "cond_name", age_col: str = "age") -> Column:
-    """True when the row's age meets the age bounds of the condition named in ``tag``."""
-    pred = None
-    for c in conds:
-        branch = F.col(tag) == F.lit(c.name)
-        pred = F.when(branch, c.age_predicate(age_col)) if pred is None else pred.when(branch, c.age_predicate(age_col))
-    return F.coalesce(pred, F.lit(False)) if pred is not None else F.lit(False)
+def by_condition(counts: DataFrame, actions: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Each row of ``counts`` (with ``date`` and ``age``) once per condition that admits both, named in ``cond_name``."""
+    ages = _admitting(users.select("age"), conditions, "start_age", "end_age")
+    admitted = admitted_dates(actions, conditions).join(ages, "cond_name")
+    admitted = admitted.select("cond_name", F.col("date").alias("_date"), F.col("age").alias("_age"))
+    same = F.col("date").eqNullSafe(F.col("_date")) & F.col("age").eqNullSafe(F.col("_age"))
+    return counts.join(admitted, same).drop("_date", "_age")
 
 
 def users_by_age(users: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Area report: the most clicked product names per area, with the share of the two leading cities.
 
-Clicks are joined to the city and product dimensions (both broadcast after a
-row-count check), then counted per (area, product name, city). That
-aggregation is partial per task, so a hot product or city never moves as raw
-rows; everything after it works on at most areas x names x cities rows.
+Clicks are counted per city and product first, so a hot product or city never
+moves as raw rows, and only those counts meet the city and product dimensions.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import percent_text
 from shopflow.operators.actions import filter_clicks
-from shopflow.operators.joins import broadcast_if_small
 from shopflow.operators.ranking import rank_within, top_k_per_group
 
 OTHER_LABEL = "其他"  # label of the remaining share in a city remark ("other")
@@ -27,8 +24,8 @@ def product_order() -> list:
 def join_click_star(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Per click with a known city and product: ``session_id, action_time, city_id, city_name, area, product_id, product_name``."""
     clicks = filter_clicks(actions).select("session_id", "action_time", "city_id", "click_product_id")
-    city = broadcast_if_small(cities.select("city_id", "city_name", "area"))
-    product = broadcast_if_small(products.select("product_id", "product_name"))
+    city = cities.select("city_id", "city_name", "area")
+    product = products.select("product_id", "product_name")
     joined = clicks.join(city, "city_id", "inner").join(
         product, clicks["click_product_id"] == product["product_id"], "inner"
     )
@@ -37,8 +34,12 @@ def join_click_star(actions: DataFrame, cities: DataFrame, products: DataFrame)
 
 def area_city_counts(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """``area, product_name, city_name, clicks``."""
-    star = join_click_star(actions, cities, products)
-    return star.groupBy("area", "product_name", "city_name").agg(F.count(F.lit(1)).alias("clicks"))
+    clicks = filter_clicks(actions).groupBy("city_id", F.col("click_product_id").alias("product_id"))
+    counts = clicks.agg(F.count(F.lit(1)).alias("clicks"))
+    star = counts.join(cities.select("city_id", "city_name", "area"), "city_id").join(
+        products.select("product_id", "product_name"), "product_id"
+    )
+    return star.groupBy("area", "product_name", "city_name").agg(F.sum("clicks").alias("clicks"))
 
 
 def area_product_counts(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
@@ -170,14 +171,13 @@ def area_product_top3_sql(
     """The area report written in Spark SQL; the same plan shape and result as :func:`area_product_top3`.
 
     The three inputs are bound to the statement as DataFrame references, so no
-    session-wide view names are taken; the dimensions get a broadcast hint
-    after the same row-count check.
+    session-wide view names are taken.
     """
     spark = actions.sparkSession
     return spark.sql(
         AREA_REPORT_SPARK_SQL,
         args={"k": k, "top_cities": TOP_CITIES, "other_label": other_label},
         actions=actions,
-        cities=broadcast_if_small(cities),
-        products=broadcast_if_small(products),
+        cities=cities,
+        products=products,
     )

@@ -18,6 +18,9 @@ from shopflow.operators import sessions as S
 from shopflow.plans import categories as PC
 from shopflow.plans import funnel as FN
 from shopflow.plans import regions as R
+from shopflow.plans import shopping as SH
+from shopflow.plans.attribution import ad_order_attribution as attribute_orders
+from shopflow.plans.audience import condition_audience as audience
 from shopflow.plans.reports import area_funnel_report, category_report, new_task_id
 from shopflow.sinks.jdbc import category_rows, conversion_rows, session_rows
 from shopflow.sinks.tables import ensure_database, replace_table
@@ -77,13 +80,11 @@ def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_top10_by_condition(spark: SparkSession, base: str) -> DataFrame:
-    conds = load_conditions(T.job_conditions(spark, base))
-    return PC.category_top10_by_condition(_act(spark, base), _users(spark, base), conds)
+    return PC.category_top10_by_condition(_act(spark, base), _users(spark, base), T.job_conditions(spark, base))
 
 
 def category_top_sessions_by_condition(spark: SparkSession, base: str) -> DataFrame:
-    conds = load_conditions(T.job_conditions(spark, base))
-    return PC.category_top_sessions_by_condition(_act(spark, base), _users(spark, base), conds)
+    return PC.category_top_sessions_by_condition(_act(spark, base), _users(spark, base), T.job_conditions(spark, base))
 
 
 def filter_condition(spark: SparkSession, base: str) -> DataFrame:
@@ -155,6 +156,44 @@ def top_k_per_group(spark: SparkSession, base: str) -> DataFrame:
     return PC.top_k_sessions_per_category(_act(spark, base))
 
 
+# --- shopping behaviour ----------------------------------------------------
+
+
+def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per category, the sessions that clicked it, went on to order it, and then paid."""
+    return SH.purchase_funnel(_act(spark, base))
+
+
+def bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Products ordered together, how often, and how much more often than chance."""
+    return SH.bought_together(_act(spark, base))
+
+
+def sale_mode_report(spark: SparkSession, base: str) -> DataFrame:
+    """Self-operated against third-party products per area."""
+    return SH.sale_mode_report(*_dims(spark, base))
+
+
+def hot_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's ten keywords searched by most users."""
+    return SH.hot_keywords(_act(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the users first seen on a day came back on each later day."""
+    return SH.user_retention(_act(spark, base))
+
+
+def condition_audience(spark: SparkSession, base: str) -> DataFrame:
+    """The users that each job condition describes, with all of its filters applied."""
+    return audience(T.job_conditions(spark, base), _act(spark, base), _users(spark, base), T.city_info(spark, base))
+
+
+def ad_order_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and payments credited to the ad that their user clicked last within a day."""
+    return attribute_orders(_strict_clicks(spark, base), _act(spark, base))
+
+
 # --- page funnel -----------------------------------------------------------
 
 
@@ -311,6 +350,11 @@ def ad_last_hour(spark: SparkSession, base: str) -> DataFrame:
     return AD.ad_last_hour(_clicks(spark, base))
 
 
+def ad_busiest_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Each ad's sixty minutes with most clicks."""
+    return AD.busiest_window(AD.slide_buckets(_clicks(spark, base)))
+
+
 def daily_first_seen(spark: SparkSession, base: str) -> DataFrame:
     return AD.daily_first_seen(_strict_clicks(spark, base))
 
@@ -502,3 +546,8 @@ def stream_dedup(spark: SparkSession, base: str) -> DataFrame:
         )
     )
     return spark.read.schema("day string, user_id string, ts long").parquet(out)
+
+
+def stream_dedup_keys(spark: SparkSession, base: str) -> DataFrame:
+    """The day and user of every first click that the stream emits."""
+    return stream_dedup(spark, base).select("day", "user_id")

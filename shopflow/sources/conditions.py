@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.functions.columns import id_list
+
 # Keys of a condition object, in the order they are documented.
 CONDITION_KEYS = [
     "startDate",
@@ -35,9 +37,6 @@ UNUSED_KEYS = ["professionals", "city", "gender", "keywords", "categoryIds"]
 
 DEFAULT_CONDITION_NAME = "condition.params.json"
 
-# Parameter tables are tiny; refuse to pull an unexpectedly large one to the driver.
-MAX_CONDITIONS = 10_000
-
 _PARAMS_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in CONDITION_KEYS])
 
 
@@ -172,16 +171,50 @@ def parse_condition_table(conditions: DataFrame) -> DataFrame:
     return conditions.withColumn("_parsed", parsed).select("cond_name", F.when(readable, params).alias("params"))
 
 
+def condition_table(conditions: DataFrame) -> DataFrame:
+    """Every condition as a row: ``cond_name, start_date, end_date, start_age, end_age`` and the lists of its other keys.
+
+    A bound or list that isn't set is null. A condition that cannot be read, or whose age is not a number, fails
+    the job with its name when the job runs.
+    """
+
+    def fail(problem: str) -> Column:
+        return F.raise_error(F.concat(F.lit("condition '"), F.col("cond_name"), F.lit(f"' {problem}")))
+
+    def text(key: str) -> Column:
+        return F.nullif(F.trim(F.col(f"params.{key}")), F.lit(""))
+
+    def age(key: str) -> Column:
+        years = F.coalesce(text(key).try_cast("double"), fail(f"has no number as {key}").cast("double")).cast("int")
+        return F.when(text(key).isNotNull() & (years > 0), years)
+
+    def words(key: str) -> Column:
+        return F.transform(F.split(F.lower(text(key)), ","), lambda w: F.trim(w))
+
+    read = parse_condition_table(conditions).withColumn(
+        "params", F.when(F.col("params").isNull(), fail("is not a JSON object").cast(_PARAMS_SCHEMA)).otherwise(F.col("params"))
+    )
+    return read.select(
+        "cond_name",
+        text("startDate").alias("start_date"),
+        text("endDate").alias("end_date"),
+        age("startAge").alias("start_age"),
+        age("endAge").alias("end_age"),
+        words("professionals").alias("professionals"),
+        words("gender").alias("genders"),
+        words("city").alias("cities"),
+        words("keywords").alias("keywords"),
+        id_list(text("categoryIds")).alias("categories"),
+    )
+
+
 def load_conditions(conditions: DataFrame) -> list[Condition]:
     """Read every condition row into a :class:`Condition`, ordered by name.
 
-    The table is a small parameter table; it is checked to be small before it
-    reaches the driver. A row whose text is not an object fails with its name.
+    For jobs whose plan depends on each condition; :func:`condition_table` keeps
+    them a table. A row whose text is not an object fails with its name.
     """
-    parsed = parse_condition_table(conditions)
-    rows = parsed.limit(MAX_CONDITIONS + 1).collect()
-    if len(rows) > MAX_CONDITIONS:
-        raise ConditionError(f"more than {MAX_CONDITIONS} job conditions")
+    rows = parse_condition_table(conditions).collect()
     out = []
     for r in sorted(rows, key=lambda r: r["cond_name"]):
         if r["params"] is None:

@@ -50,23 +50,23 @@ def pct(n: str, d: str) -> str:
     )
 
 
-def _key(name: str, text: bool) -> str:
+def condition_text(name: str, text: bool) -> str:
     pattern = '[^",}]*' if text else '[^"}]*'
     return f"""trim(regexp_extract(params_json, '"?{name}"?\\s*:\\s*"?({pattern})', 1))"""
 
 
 def _age(name: str) -> str:
-    return f"coalesce(TRY_CAST(nullif({_key(name, True)}, '') AS DOUBLE), 0)"
+    return f"coalesce(TRY_CAST(nullif({condition_text(name, True)}, '') AS DOUBLE), 0)"
 
 
 # One row per condition: date bounds (null = none), age bounds (<= 0 = none), flow text.
 CONDITIONS_CTE = f"""conds AS (
   SELECT cond_name,
-         nullif({_key('startDate', True)}, '') AS sd,
-         nullif({_key('endDate', True)}, '') AS ed,
+         nullif({condition_text('startDate', True)}, '') AS sd,
+         nullif({condition_text('endDate', True)}, '') AS ed,
          {_age('startAge')} AS sa,
          {_age('endAge')} AS ea,
-         {_key('targetPageFlow', False)} AS flow
+         {condition_text('targetPageFlow', False)} AS flow
   FROM job_conditions)"""
 
 DATE_OK = "(c.sd IS NULL OR a.date >= c.sd) AND (c.ed IS NULL OR a.date <= c.ed)"
