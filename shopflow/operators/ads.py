@@ -19,6 +19,7 @@ from shopflow.operators.ranking import top_k_per_group
 DEFAULT_THRESHOLD = 100
 DAILY_KEY = ["day", "area", "city", "ad_id"]
 CLICK_ORDER = ["ts", "kafka_partition", "kafka_offset"]
+USER_PARTS = 16  # parts of one user's clicks when they meet a list of users
 
 
 def _day(df: DataFrame) -> DataFrame:
@@ -59,17 +60,27 @@ def banning_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Dat
     return nth.groupBy("user_id").agg(F.min(pos).alias("ban_pos"))
 
 
+def join_users(clicks: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """Join clicks to a list with one row per ``user_id``, each user's clicks in several parts.
+
+    Joined by user alone, a bot's clicks would all meet the list in one task.
+    """
+    part = F.pmod(F.coalesce("kafka_offset", F.lit(0)), F.lit(USER_PARTS)).cast("int")
+    listed = users.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
+    return clicks.withColumn("_part", part).join(listed, ["user_id", "_part"], how).drop("_part")
+
+
 def ad_clicks_admitted(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """All clicks except a banned user's clicks after their banning click (on any ad and day)."""
     bans = banning_clicks(clicks, threshold)
     pos = F.struct(*[F.col(c) for c in CLICK_ORDER])
-    joined = clicks.join(bans, "user_id", "left")
+    joined = join_users(clicks, bans, "left")
     return joined.where(F.col("ban_pos").isNull() | (pos <= F.col("ban_pos"))).select(*clicks.columns)
 
 
 def anti_join_blacklist(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Clicks of users not on the list (a listed user's earlier clicks go too)."""
-    return clicks.join(blacklist.select("user_id").distinct(), "user_id", "left_anti").select(*clicks.columns)
+    return join_users(clicks, blacklist.select("user_id").distinct(), "left_anti").select(*clicks.columns)
 
 
 def ad_daily_counts(clicks: DataFrame) -> DataFrame:

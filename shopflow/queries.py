@@ -28,16 +28,17 @@ from shopflow.sources import adlog as L
 from shopflow.sources import tables as T
 from shopflow.sources.conditions import Condition, load_condition, load_conditions
 from shopflow.streaming.jobs import (
+    LANDED_SCHEMA,
     Stores,
+    active_user_jobs,
+    ad_jobs,
     admit_clicks,
     capped_counter,
     daily_counts,
     first_click_per_day,
-    first_seen,
     ingest_clicks,
     land_records,
     minute_counts,
-    quarantine_lines,
     slide_buckets,
 )
 from shopflow.streaming.source import file_ad_stream, unique_stream_records
@@ -432,13 +433,15 @@ def jdbc_batch_insert(spark: SparkSession, base: str) -> DataFrame:
 
 # --- ad clicks, streaming ---------------------------------------------------
 
+# Each job keeps its checkpoints and stores in ``folder``: given the same folder again it goes on where it stopped.
+# Without one it starts afresh.
+
 AD_LOG_FILE = "ad_click_log.parquet"
-LANDED_SCHEMA = "value string, kafka_partition int, kafka_offset long, ingest_ts timestamp"
 
 
-def _stream_setup(spark: SparkSession, base: str, job: str):
+def _stream_setup(spark: SparkSession, base: str, job: str, folder: str | None):
     # state partitions follow the cluster's parallelism, not a fixed shuffle setting
-    stores = Stores(run_folder(spark, job), state_partitions=spark.sparkContext.defaultParallelism)
+    stores = Stores(folder or run_folder(spark, job), state_partitions=spark.sparkContext.defaultParallelism)
     records = unique_stream_records(file_ad_stream(spark, base, AD_LOG_FILE))
     return stores, records
 
@@ -448,58 +451,45 @@ def _finish(*running) -> None:
         q.awaitTermination()
 
 
-def ad_click_ingest(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "ad_click_ingest")
+def ad_click_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "ad_click_ingest", folder)
     _finish(ingest_clicks(records, stores))
     return stores.clicks.latest(spark)
 
 
-def ad_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "ad_stream_job")
-    # unique records land once through the exactly-once file sink; the four jobs read them without de-duplication
-    landed = f"{stores.root}/records"
-    _finish(land_records(records, landed, stores.checkpoint("records"), partitions=stores.state_partitions))
-    unique = spark.readStream.schema(LANDED_SCHEMA).parquet(landed)
-    clicks = L.parse_lines(unique)
-    _finish(
-        quarantine_lines(unique, stores),
-        admit_clicks(clicks, stores),
-        daily_counts(clicks, stores),
-        minute_counts(clicks, stores),
-    )
+def ad_stream_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "ad_stream_job", folder)
+    _finish(*ad_jobs(records, stores))
     return stores.admitted.latest(spark)
 
 
-def daily_active_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "daily_active_stream_job")
-    landed = f"{stores.root}/records"
-    _finish(land_records(records, landed, stores.checkpoint("records"), partitions=stores.state_partitions))
-    unique = spark.readStream.schema(LANDED_SCHEMA).parquet(landed)
-    _finish(quarantine_lines(unique, stores, strict=True), first_seen(L.parse_lines(unique, strict=True), stores))
+def daily_active_stream_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "daily_active_stream_job", folder)
+    _finish(*active_user_jobs(records, stores))
     return stores.first_seen.latest(spark)
 
 
-def stream_source(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "stream_source")
+def stream_source(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "stream_source", folder)
     out = f"{stores.root}/records"
     _finish(land_records(records, out, stores.checkpoint("records"), partitions=stores.state_partitions))
     return spark.read.schema(LANDED_SCHEMA).parquet(out)
 
 
-def stream_running_count(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "stream_running_count")
+def stream_running_count(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "stream_running_count", folder)
     _finish(daily_counts(L.parse_lines(records), stores))
     return stores.daily.latest(spark)
 
 
-def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "keyed_upsert")
+def keyed_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "keyed_upsert", folder)
     _finish(daily_counts(L.parse_lines(records), stores))
     return stores.daily_hash.latest(spark)
 
 
-def stream_micro_batch(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "stream_micro_batch")
+def stream_micro_batch(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "stream_micro_batch", folder)
     _finish(daily_counts(L.parse_lines(records), stores))
     return stores.top3.latest(spark)
 
@@ -507,38 +497,38 @@ def stream_micro_batch(spark: SparkSession, base: str) -> DataFrame:
 STREAM_LATENESS = "2 hours"
 
 
-def stream_watermark(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "stream_watermark")
+def stream_watermark(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "stream_watermark", folder)
     _finish(daily_counts(L.parse_lines(records), stores, lateness=STREAM_LATENESS))
     return stores.daily.latest(spark)
 
 
-def set_store(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "set_store")
+def set_store(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "set_store", folder)
     _finish(admit_clicks(L.parse_lines(records), stores))
     return stores.blacklist.members(spark)
 
 
-def stream_refreshed_filter(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "stream_refreshed_filter")
+def stream_refreshed_filter(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "stream_refreshed_filter", folder)
     _finish(admit_clicks(L.parse_lines(records), stores))
     return stores.admitted.latest(spark)
 
 
-def stream_capped_counter(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "stream_capped_counter")
+def stream_capped_counter(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "stream_capped_counter", folder)
     _finish(capped_counter(L.parse_lines(records), stores))
     return stores.capped.latest(spark)
 
 
-def stream_sliding_window(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "stream_sliding_window")
+def stream_sliding_window(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "stream_sliding_window", folder)
     _finish(slide_buckets(L.parse_lines(records), stores))
     return AD.sliding_window_counts(stores.buckets.latest(spark))
 
 
-def stream_dedup(spark: SparkSession, base: str) -> DataFrame:
-    stores, records = _stream_setup(spark, base, "stream_dedup")
+def stream_dedup(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    stores, records = _stream_setup(spark, base, "stream_dedup", folder)
     out = f"{stores.root}/first_clicks"
     _finish(
         first_click_per_day(
@@ -548,6 +538,6 @@ def stream_dedup(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("day string, user_id string, ts long").parquet(out)
 
 
-def stream_dedup_keys(spark: SparkSession, base: str) -> DataFrame:
+def stream_dedup_keys(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The day and user of every first click that the stream emits."""
-    return stream_dedup(spark, base).select("day", "user_id")
+    return stream_dedup(spark, base, folder).select("day", "user_id")

@@ -21,7 +21,7 @@ import contextlib
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions.jsoncols import pairs_json
 from shopflow.functions.timecols import day_label, event_timestamp, minute_label, second_label
 from shopflow.operators import ads as AD
-from shopflow.sinks.stores import KeyValueStore, SetStore, VersionedStore
+from shopflow.sinks.stores import BatchLog, KeyValueStore, SetStore, VersionedStore
 from shopflow.sources import adlog as L
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -65,6 +65,7 @@ FIRST_SEEN_SCHEMA = _schema(("day", _S), ("user_id", _S), ("first_seen", _S))
 CAPPED_SCHEMA = _schema(
     ("day", _S), ("user_id", _S), ("ad_id", _S), ("field", _S), ("capped_count", _L), ("over_limit", T.BooleanType())
 )
+LANDED_SCHEMA = _schema(("value", _S), ("kafka_partition", T.IntegerType()), ("kafka_offset", _L), ("ingest_ts", T.TimestampType()))
 BUCKET_SCHEMA = _schema(("ad_id", _S), ("bucket", _L), ("n", _L))
 
 
@@ -84,16 +85,16 @@ class Stores:
         return f"{self.root}/checkpoints/{job}"
 
     @property
-    def clicks(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/clicks", INGESTED_SCHEMA, ["kafka_partition", "kafka_offset"])
+    def clicks(self) -> BatchLog:
+        return BatchLog(f"{self.root}/clicks", INGESTED_SCHEMA)
 
     @property
-    def quarantine(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/quarantine", REJECT_SCHEMA, ["kafka_partition", "kafka_offset"])
+    def quarantine(self) -> BatchLog:
+        return BatchLog(f"{self.root}/quarantine", REJECT_SCHEMA)
 
     @property
-    def admitted(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/admitted", CLICK_SCHEMA, ["kafka_partition", "kafka_offset"])
+    def admitted(self) -> BatchLog:
+        return BatchLog(f"{self.root}/admitted", CLICK_SCHEMA)
 
     @property
     def user_ad_counts(self) -> VersionedStore:
@@ -171,9 +172,10 @@ def _start(df: DataFrame, stores: Stores, job: str, batch_fn, trigger: dict, mod
         return writer.start()
 
 
-def _days_of(df: DataFrame) -> DataFrame:
-    # the days one micro-batch touches: a handful of rows, broadcast so stores prune to them
-    return F.broadcast(df.select("day").distinct())
+def _days_of(batch: DataFrame) -> Column:
+    """Whether a stored ``day`` lies within the days of a batch; as a plain filter it skips a store's other folders."""
+    first, last = batch.agg(F.min("day"), F.max("day")).first()
+    return F.lit(False) if first is None else F.col("day").between(first, last)
 
 
 # --- ingest -------------------------------------------------------------------------------
@@ -219,25 +221,30 @@ def admit_clicks(
         spark = df.sparkSession
         dated = L.with_day(df).persist()
         banned = stores.blacklist.members(spark, before=batch_id).withColumnRenamed("member", "user_id")
-        fresh = dated.join(banned, "user_id", "left_anti")
-        prior = stores.user_ad_counts.latest(spark, before=batch_id).join(_days_of(dated), "day", "left_semi")
-        w = Window.partitionBy("day", "user_id", "ad_id").orderBy(*AD.CLICK_ORDER)
-        running = (
-            fresh.join(prior, ["day", "user_id", "ad_id"], "left")
-            .withColumn("running", F.coalesce(F.col("clicks"), F.lit(0).cast("long")) + F.row_number().over(w))
+        fresh = AD.join_users(dated, banned, "left_anti")
+        group = ["day", "user_id", "ad_id"]
+        before = F.coalesce("clicks", F.lit(0).cast("long"))
+        prior = stores.user_ad_counts.latest(spark, before=batch_id, where=_days_of(dated))
+        counts = (
+            fresh.groupBy(*group).agg(F.count(F.lit(1)).alias("new")).join(prior, group, "left")
+            .select(*group, before.alias("before"), (before + F.col("new")).alias("total"))
             .persist()
         )
-        pos = F.struct(*[F.col(c) for c in AD.CLICK_ORDER])
-        bans = running.where(F.col("running") == F.lit(threshold + 1)).groupBy("user_id").agg(F.min(pos).alias("ban_pos"))
-        admitted = running.join(bans, "user_id", "left").where(F.col("ban_pos").isNull() | (pos <= F.col("ban_pos")))
-        stores.admitted.write(admitted.select(*L.CLICK_COLUMNS), batch_id)
-        counts = running.groupBy("day", "user_id", "ad_id").agg(
-            F.least(F.max("running"), F.lit(threshold + 1).cast("long")).alias("clicks")
+        # only groups that pass the threshold are put in order, and no task passes on more than threshold + 1 of a group
+        nth = F.row_number().over(Window.partitionBy(*group).orderBy(*AD.CLICK_ORDER))
+        passing = fresh.join(counts.where(F.col("total") > threshold).select(*group, "before"), group)
+        first = passing.withColumn("nth", nth).where(F.col("nth") <= threshold + 1)
+        pos = F.struct(*AD.CLICK_ORDER)
+        bans = (
+            first.where(F.col("before") + F.col("nth") == threshold + 1).groupBy("user_id").agg(F.min(pos).alias("ban_pos")).persist()
         )
-        stores.user_ad_counts.write(counts, batch_id)
+        admitted = AD.join_users(fresh, bans, "left").where(F.col("ban_pos").isNull() | (pos <= F.col("ban_pos")))
+        stores.admitted.write(admitted.select(*L.CLICK_COLUMNS), batch_id)
+        capped = F.least("total", F.lit(threshold + 1).cast("long"))
+        stores.user_ad_counts.write(counts.select(*group, capped.alias("clicks")), batch_id)
         stores.blacklist.add(spark, bans.select("user_id"), batch_id)
-        running.unpersist()
-        dated.unpersist()
+        for held in (bans, counts, dated):
+            held.unpersist()
 
     return _start(clicks, stores, "admission", batch, trigger, mode="append")
 
@@ -286,7 +293,7 @@ def daily_counts(
             batch_id,
         )
         touched = rows.select("day", "area").distinct()
-        current = stores.daily.latest(spark, before=batch_id + 1).join(_days_of(rows), "day", "left_semi")
+        current = stores.daily.latest(spark, before=batch_id + 1, where=_days_of(rows))
         current = current.join(touched, ["day", "area"], "left_semi")
         stores.top3.write(AD.area_ad_top(AD.ad_area_totals(current), top_k), batch_id)
         rows.unpersist()
@@ -315,7 +322,7 @@ def minute_counts(clicks: DataFrame, stores: Stores, trigger: dict = AVAILABLE_N
             "ad_id", F.unix_millis(F.col("w.start")).alias("minute_ms"), "click_count"
         ).withColumn("day", day_label("minute_ms")).persist()
         stores.minutes.write(rows, batch_id)
-        prior = stores.last_hour.history(spark, before=batch_id)
+        prior = stores.last_hour.latest(spark, before=batch_id)
         candidates = rows.select(F.max("minute_ms").alias("m")).unionByName(
             prior.select(F.max("as_of_minute").alias("m"))
         )
@@ -324,12 +331,8 @@ def minute_counts(clicks: DataFrame, stores: Stores, trigger: dict = AVAILABLE_N
             rows.unpersist()
             return
         lo = as_of - 59 * 60_000
-        days = spark.createDataFrame([(d,) for d in sorted({_utc_day(lo), _utc_day(as_of)})], "day string")
-        recent = (
-            stores.minutes.latest(spark, before=batch_id + 1)
-            .join(F.broadcast(days), "day", "left_semi")
-            .where((F.col("minute_ms") >= F.lit(lo)) & (F.col("minute_ms") <= F.lit(as_of)))
-        )
+        hour = F.col("day").between(_utc_day(lo), _utc_day(as_of)) & F.col("minute_ms").between(lo, as_of)
+        recent = stores.minutes.latest(spark, before=batch_id + 1, where=hour)
         clicks_like = recent.select("ad_id", F.col("minute_ms").alias("ts"), "click_count")
         snapshot = _minutes_json(clicks_like).withColumn("as_of_minute", F.lit(as_of).cast("long"))
         stores.last_hour.write(snapshot, batch_id)
@@ -474,3 +477,36 @@ def land_records(
     )
     with state_partitions(records.sparkSession, partitions):
         return writer.start()
+
+
+def ad_jobs(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Quarantine, admission, daily counts and minute counts over one landed copy of unique ``records``.
+
+    With a trigger that ends by itself, landing finishes before the jobs start; otherwise all of them run together.
+    """
+    clicks = landed_records(records, stores, trigger)
+    parsed = L.parse_lines(clicks)
+    return [
+        quarantine_lines(clicks, stores, trigger=trigger),
+        admit_clicks(parsed, stores, trigger=trigger),
+        daily_counts(parsed, stores, trigger=trigger),
+        minute_counts(parsed, stores, trigger=trigger),
+    ]
+
+
+def active_user_jobs(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Strict quarantine and first-seen times over one landed copy of unique ``records``; starts like :func:`ad_jobs`."""
+    landed = landed_records(records, stores, trigger)
+    return [
+        quarantine_lines(landed, stores, strict=True, trigger=trigger),
+        first_seen(L.parse_lines(landed, strict=True), stores, trigger=trigger),
+    ]
+
+
+def landed_records(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    """Land unique records once through the exactly-once file sink; a stream over what has landed."""
+    folder = f"{stores.root}/records"
+    landing = land_records(records, folder, stores.checkpoint("records"), trigger, stores.state_partitions)
+    if trigger.get("availableNow") or trigger.get("once"):
+        landing.awaitTermination()
+    return records.sparkSession.readStream.schema(LANDED_SCHEMA).parquet(folder)
