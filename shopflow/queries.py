@@ -24,6 +24,7 @@ from shopflow.plans.audience import condition_audience as audience
 from shopflow.plans.reports import area_funnel_report, category_report, new_task_id
 from shopflow.sinks.jdbc import category_rows, conversion_rows, session_rows
 from shopflow.sinks.tables import ensure_database, replace_table
+from shopflow.sinks.topics import write_text_lines
 from shopflow.sources import adlog as L
 from shopflow.sources import tables as T
 from shopflow.sources.conditions import Condition, load_condition, load_conditions
@@ -382,7 +383,10 @@ def time_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ad_line_encode(spark: SparkSession, base: str) -> DataFrame:
-    return L.encode_lines(_strict_clicks(spark, base))
+    """Publish the clicks as lines to a text folder of this run; returns the lines with their records' keys."""
+    lines = L.encode_lines(_strict_clicks(spark, base))
+    write_text_lines(lines, f"{run_folder(spark, 'ad_lines')}/lines")
+    return lines
 
 
 # --- tables and reports ----------------------------------------------------

@@ -72,28 +72,37 @@ ACTION_COLUMNS = [f.name for f in ACTION_SCHEMA.fields]
 LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
 
 
+# Types that may stand in for another, because every value stays the same.
+WIDENS_TO = {
+    T.LongType(): {T.ByteType(), T.ShortType(), T.IntegerType()},
+    T.IntegerType(): {T.ByteType(), T.ShortType()},
+    T.TimestampType(): {T.TimestampNTZType()},
+}
+
+
 class SchemaMismatch(ValueError):
-    """A table lacks a column of its fixed schema."""
+    """A table lacks a column of its fixed schema, or holds another type there."""
 
 
 def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, in schema order, with the schema's types.
 
-    A missing column raises at once. A column of another type is cast with an
-    ANSI cast, so a value that does not fit fails the job when it runs instead
-    of turning into null.
+    A missing column raises at once, and so does one of another type, unless
+    every value of that type stays the same (a narrower whole number, or an
+    untyped column that holds only nulls).
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SchemaMismatch(f"missing columns: {', '.join(missing)}")
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        if present[field.name] != field.dataType:
-            c = c.cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+    wrong = [
+        f"{f.name} is {present[f.name].simpleString()}, not {f.dataType.simpleString()}"
+        for f in schema.fields
+        if present[f.name] not in {f.dataType, T.NullType()} | WIDENS_TO.get(f.dataType, set())
+    ]
+    if wrong:
+        raise SchemaMismatch("; ".join(wrong))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def table_path(base: str, name: str) -> str:

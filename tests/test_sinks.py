@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.sinks import jdbc as JD
 from shopflow.sinks import redis as RD
 from shopflow.sinks import tables as TB
-from shopflow.sinks.stores import KeyValueStore, SetStore
+from shopflow.sinks.stores import KeyValueStore, SetStore, VersionedStore
 from shopflow.sources.tables import ACTION_SCHEMA, SchemaMismatch, bind_schema
 from tests import builders as B
 
@@ -127,8 +127,7 @@ def test_jdbc_layouts(spark):
 
 def test_snapshots_give_the_same_latest_rows(spark, scratch):
     plain = KeyValueStore(f"{scratch}/plain")
-    snapped = KeyValueStore(f"{scratch}/snapped")
-    snapped.snapshot_every = 3
+    snapped = VersionedStore(f"{scratch}/snapped", KeyValueStore.SCHEMA, ["hash_key", "field"], snapshot_every=3)
     for b in range(8):
         rows = _kv(spark, [("h", f"k{b % 4}", str(b)), ("h", "fixed", "x")] if b % 2 else [("h", f"k{b % 4}", str(b))])
         plain.write(rows, b)
@@ -164,8 +163,6 @@ def test_partitioned_replace_prunes_by_date(spark, scratch):
 
 def test_interrupted_snapshot_loses_nothing(spark, scratch):
     """A snapshot folder without its success marker is ignored, also by the replay of its own batch."""
-    from shopflow.sinks.stores import SetStore
-
     store = SetStore(scratch)
     members = lambda *names: spark.createDataFrame([(n,) for n in names], "member string")
     store.add(spark, members("u1", "u2"), 1)
@@ -176,3 +173,32 @@ def test_interrupted_snapshot_loses_nothing(spark, scratch):
         assert {r["member"] for r in store.members(spark).collect()} == {"u1", "u2", "u3", "u4"}
     store.add(spark, members("u5"), 201)
     assert {r["member"] for r in store.members(spark).collect()} == {"u1", "u2", "u3", "u4", "u5"}
+
+
+def test_reads_take_one_snapshot_and_the_batches_after_it(spark, scratch):
+    store = VersionedStore(scratch, KeyValueStore.SCHEMA, ["hash_key", "field"], snapshot_every=3)
+    for b in range(9):
+        store.write(_kv(spark, [("h", f"k{b}", str(b))]), b)
+    files = store.latest(spark, before=9).inputFiles()
+    assert {"/".join(f.split(scratch)[1].split("/")[1:3]) for f in files} == {"snapshots/upto=6", "batches/span=2"}
+    assert store.latest(spark, before=9).count() == 9
+
+
+def test_replace_keeps_the_old_table_on_a_wrong_type_or_failed_rename(spark, scratch, monkeypatch):
+    TB.ensure_database(spark, "keeptest", location=f"{scratch}/warehouse")
+    rows = B.actions(spark, [dict(date="2024-05-01", user_id=1, session_id="s", action_time="t")])
+    TB.replace_table(rows, "keeptest.actions", partition_by=("date",))
+    for wrong in ("double", "string"):
+        with pytest.raises(SchemaMismatch, match="user_id"):
+            bind_schema(rows.withColumn("user_id", F.col("user_id").cast(wrong)), ACTION_SCHEMA)
+    rename = TB._rename
+
+    def failing(spark, old, new):
+        if "__staging_" in old:
+            raise OSError("the rename fails")
+        rename(spark, old, new)
+
+    monkeypatch.setattr(TB, "_rename", failing)
+    with pytest.raises(OSError):
+        TB.replace_table(rows.limit(0), "keeptest.actions", partition_by=("date",))
+    assert [r["user_id"] for r in spark.table("keeptest.actions").collect()] == [1]
