@@ -52,3 +52,37 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     df.collect()
     plan = _plan(df)
     assert "ReadSchema: struct<page_id:bigint>" in plan
+
+
+def test_a_user_with_very_many_sessions_is_split(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from shopflow.plans.categories import category_top_sessions
+    from shopflow.sources.conditions import Condition
+    from tests import builders as B
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    one = B.actions(spark, [dict(date="2024-05-01", action_time="t", click_category_id=1)]).drop("user_id", "session_id")
+    ids = spark.range(0, 60_000, 1, 8).select(
+        F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("session_id")
+    )
+    actions = ids.select("*", *[F.lit(v).cast(t).alias(c) for (c, t), v in zip(one.dtypes, one.first())])
+    users = spark.range(60_000).select(F.col("id").alias("user_id"), F.lit(30).alias("age"))
+    top = spark.createDataFrame([(1,)], "category_id long")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = category_top_sessions(actions, users, Condition(), top_categories=top)
+        assert len(found.collect()) == 10
+        found.explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in capsys.readouterr().out
