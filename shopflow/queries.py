@@ -39,7 +39,6 @@ from shopflow.streaming.jobs import (
     first_click_per_day,
     ingest_clicks,
     land_records,
-    minute_counts,
     slide_buckets,
 )
 from shopflow.streaming.source import file_ad_stream, unique_stream_records

@@ -6,7 +6,6 @@ import datetime as dt
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopflow.functions import day_label, id_list, minute_label, percent_text, second_label
 from shopflow.sources.conditions import Condition, ConditionError, load_conditions
