@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes (spark, docs, folder of tables) and works on all documents that the stage before it kept. Stages but the last return
-the columns of ``documents``; their results are written as Parquet in the cluster's shared folder and read again.
+the columns of ``documents``, whatever further columns it has; their results are written as Parquet in the cluster's shared folder
+and read again. An empty table passes through. Documents without a letter go at the first stage that can tell languages apart.
 """
 
 from __future__ import annotations
@@ -21,16 +22,20 @@ KNOWN = 0.3  # a text belongs to no known language if fewer of its n-grams are k
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in one of the languages that ``docs`` is labelled with."""
-    found = docs.withColumn("_found", language_of(F.col("text"), fit_languages(docs), spark))
-    return found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= KNOWN)).select(*docs.columns)
+    """Keep documents in one of the languages that ``docs`` is labelled with; all of them if it has no labels."""
+    languages = fit_languages(docs)
+    if not languages.languages:
+        return docs
+    found = docs.select(F.struct("*").alias("document"), language_of(F.col("text"), languages, spark).alias("found"))
+    return found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= KNOWN)).select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that the quality model, learned from ``labels``, takes for good."""
+    """Keep documents that the quality model, learned from ``labels``, takes for good; all of them without labels."""
     labels = table(spark, folder, "labels").select("doc_id", "quality")
     model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_quality(docs, model).where(F.col("score") >= GOOD).select(*docs.columns)
+    scored = score_quality(docs.select(F.struct("*").alias("document"), "text"), model)
+    return scored.where(F.col("score") >= GOOD).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -102,7 +102,8 @@ def _paths(tree: str, names: list[str]) -> list[Rule]:
 def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> RuleEnsemble:
     """Learn from ``labelled(doc_id, text, quality)``: rows of quality 0 or 1; others teach nothing.
 
-    About ``sample`` whole texts are read, chosen by a hash of doc_id. If all have one label, every score is near that label.
+    About ``sample`` whole texts are read, chosen by a hash of doc_id. If all have one label, every score is near that label;
+    without labels nothing speaks against a text, and every score is near 1.
     """
     labelled = labelled.where("quality in (0, 1)")
     share = min(1, sample / max(labelled.count(), 1))
@@ -114,7 +115,7 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> RuleEnsemble:
     ).coalesce(4)
     mean = rows.agg(F.avg("label")).first()[0]
     if mean in (None, 0.0, 1.0):
-        return RuleEnsemble(0.0 if mean is None else 20 * mean - 10, ())
+        return RuleEnsemble(10.0 if mean is None else 20 * mean - 10, ())
     vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(rows).select("label", "features")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="0.5", seed=1).fit(vectors)
     rules = list(dict.fromkeys(r for t in forest.trees for r in _paths(t.toDebugString, STATISTICS)))

@@ -165,7 +165,7 @@ def _values(k: int, group: list[int], threshold: int) -> F.Column:
 
 def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
     """Links ``a, b`` that connect the distinct fingerprints ``fp`` within ``distance`` bits of each other, directly or in steps."""
-    partitions = plan(_agreement(distinct), distinct.count(), distance)
+    partitions = plan(_agreement(distinct), max(distinct.count(), 1), distance)  # without rows, any plan would cost nothing
     keys = [_values(k, group, t) for k, (group, t) in enumerate(partitions)]
     rows = distinct.select("fp", F.explode(F.concat(*keys)).alias("bucket"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
