@@ -483,10 +483,12 @@ def ad_jobs(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_NOW) -
     """Quarantine, admission, daily counts and minute counts over one landed copy of unique ``records``.
 
     With a trigger that ends by itself, landing finishes before the jobs start; otherwise all of them run together.
+    The landing query is the first of those returned: if it stops, the others get nothing new.
     """
-    clicks = landed_records(records, stores, trigger)
+    landing, clicks = landed_records(records, stores, trigger)
     parsed = L.parse_lines(clicks)
     return [
+        landing,
         quarantine_lines(clicks, stores, trigger=trigger),
         admit_clicks(parsed, stores, trigger=trigger),
         daily_counts(parsed, stores, trigger=trigger),
@@ -496,17 +498,18 @@ def ad_jobs(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_NOW) -
 
 def active_user_jobs(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Strict quarantine and first-seen times over one landed copy of unique ``records``; starts like :func:`ad_jobs`."""
-    landed = landed_records(records, stores, trigger)
+    landing, landed = landed_records(records, stores, trigger)
     return [
+        landing,
         quarantine_lines(landed, stores, strict=True, trigger=trigger),
         first_seen(L.parse_lines(landed, strict=True), stores, trigger=trigger),
     ]
 
 
-def landed_records(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_NOW) -> DataFrame:
-    """Land unique records once through the exactly-once file sink; a stream over what has landed."""
+def landed_records(records: DataFrame, stores: Stores, trigger: dict = AVAILABLE_NOW) -> tuple[StreamingQuery, DataFrame]:
+    """Land unique records once through the exactly-once file sink: the query that does it, and a stream over what has landed."""
     folder = f"{stores.root}/records"
     landing = land_records(records, folder, stores.checkpoint("records"), trigger, stores.state_partitions)
     if trigger.get("availableNow") or trigger.get("once"):
         landing.awaitTermination()
-    return records.sparkSession.readStream.schema(LANDED_SCHEMA).parquet(folder)
+    return landing, records.sparkSession.readStream.schema(LANDED_SCHEMA).parquet(folder)
