@@ -1,7 +1,7 @@
 """Language identification with a bit-sliced Bloom filter of character n-grams.
 
-Every slot of the filter holds one bit for each language, so one look-up returns all languages whose
-n-gram set contains an n-gram. A text's language is the one that knows most of its n-grams, after each
+Every slot of the filter holds one bit for each language, in words of 64, so one look-up a word returns all
+languages whose n-gram set contains an n-gram. A text's language is the one that knows most of its n-grams, after each
 language's share is corrected for the false positives that its filter's filling makes likely.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 GRAM = 4
 SLOT_BITS = 21
 HASHES = 2
+WORD = 64  # languages that share a word of every slot
 SAMPLE = 4000  # texts to learn from for each language, about; fewer are all taken
 KNOWN_SHARE = 0.2  # a language contains an n-gram it uses at least this often, against the language that uses it most
 UNDETERMINED = "und"
@@ -50,22 +51,25 @@ def _slots(h: np.ndarray, k: int) -> np.ndarray:
 
 
 class LanguageFilter:
-    """A fitted filter: ``languages`` by falling frequency, and a bitmask of languages for each slot."""
+    """A fitted filter: ``languages`` by falling frequency, and for each 64 of them a row with a bitmask for each slot."""
 
     def __init__(self, languages: list[str], masks: np.ndarray):
         self.languages, self.masks = languages, masks
-        bits = np.uint64(1) << np.arange(len(languages), dtype=np.uint64)
-        self.false_rate = np.array([min((masks & b != 0).mean() ** HASHES, 0.99) for b in bits])
+        bits = [(masks[i // WORD], np.uint64(1 << i % WORD)) for i in range(len(languages))]
+        self.false_rate = np.array([min((row & bit != 0).mean() ** HASHES, 0.99) for row, bit in bits])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and the corrected share of its n-grams that the language contains."""
         total, hits = 0, np.zeros(len(self.languages))
         for h in _grams(text):
-            found = self.masks[_slots(h, 0)]
-            for k in range(1, HASHES):
-                found = found & self.masks[_slots(h, k)]
             total += len(h)
-            hits += [np.count_nonzero(found >> np.uint64(i) & np.uint64(1)) for i in range(len(hits))]
+            slots = [_slots(h, k) for k in range(HASHES)]
+            for word, row in enumerate(self.masks):
+                found = row[slots[0]]
+                for s in slots[1:]:
+                    found = found & row[s]
+                mine = hits[word * WORD : (word + 1) * WORD]
+                mine += [np.count_nonzero(found >> np.uint64(i) & np.uint64(1)) for i in range(len(mine))]
         if not total or not self.languages:
             return UNDETERMINED, 0.0
         share = np.clip((hits / total - self.false_rate) / (1 - self.false_rate), 0, 1)
@@ -74,20 +78,20 @@ class LanguageFilter:
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
-    """Learn the filter from ``labelled(doc_id, text, lang)``; at most 64 languages, the most frequent.
+    """Learn the filter from ``labelled(doc_id, text, lang)``: all its languages, at 16 MB for each 64 of them.
 
     About ``sample`` whole texts of each language are read, chosen by a hash of doc_id. Rows without text or
     language teach nothing. N-gram counts are summed in Spark; the driver gets the filter's slots, a fixed number.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counted = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    counted = sorted(labelled.groupBy("lang").count().collect(), key=lambda r: (-r["count"], r["lang"]))
     languages = [r["lang"] for r in counted]
-    masks = np.zeros(1 << SLOT_BITS, np.uint64)
+    masks = np.zeros((-(-len(languages) // WORD), 1 << SLOT_BITS), np.uint64)
     if not languages:
         return LanguageFilter([], masks)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000))
-    chosen = [(F.col("lang") == r["lang"]) & (draw < int(1_000_000 * min(1, sample / r["count"]))) for r in counted]
-    picked = F.coalesce(*[F.when(c, F.lit(i)) for i, c in enumerate(chosen)])
+    language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    most = F.get(F.lit([int(1_000_000 * min(1, sample / r["count"])) for r in counted]), F.col("language"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,42 +105,38 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
                 yield pa.RecordBatch.from_arrays(columns, ["language", "gram", "n"])
 
     grams = (
-        labelled.select(picked.alias("language"), "text").where("language is not null")
+        labelled.select(language.alias("language"), draw.alias("draw"), "text").where(F.col("draw") < most).select("language", "text")
         .mapInArrow(count, "language int, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     ).where("n > 2").persist()
     totals = {r["language"]: r["n"] for r in grams.groupBy("language").agg(F.sum("n").alias("n")).collect()}
-    rate = F.coalesce(*[F.when(F.col("language") == k, F.col("n") / n) for k, n in totals.items()], F.lit(0.0))
-    bit = F.coalesce(*[F.when(F.col("language") == k, F.lit(int(np.uint64(1 << k).astype(np.int64)))) for k in totals], F.lit(0))
+    rate = F.col("n") / F.get(F.lit([totals.get(k, 1) for k in range(len(languages))]), F.col("language"))
     known = (
-        grams.withColumn("use", F.struct(rate.alias("rate"), bit.cast("long").alias("bit")))
+        grams.withColumn("use", F.struct(rate.alias("rate"), "language"))
         .groupBy("gram").agg(F.max("use.rate").alias("most"), F.collect_list("use").alias("uses"))  # one a language
-        .select("gram", F.aggregate(
-            F.filter("uses", lambda u: u["rate"] >= F.col("most") * KNOWN_SHARE), F.lit(0).cast("long"), lambda m, u: m.bitwiseOR(u["bit"])
-        ).alias("mask"))
+        .select("gram", F.explode(F.filter("uses", lambda u: u["rate"] >= F.col("most") * KNOWN_SHARE)).alias("use"))
+        .select("gram", "use.language")
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            h = b.column(0).to_numpy().view(np.uint64)
-            slots = np.concatenate([_slots(h, k) for k in range(HASHES)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.concat_arrays([b.column(1)] * HASHES)], ["slot", "mask"])
+            h, language = b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy().astype(np.uint64)
+            row, mask = language // np.uint64(WORD) << np.uint64(SLOT_BITS), np.uint64(1) << language % np.uint64(WORD)
+            slots = np.concatenate([row + _slots(h, k) for k in range(HASHES)])
+            yield pa.RecordBatch.from_arrays([pa.array(slots.view(np.int64)), pa.array(np.tile(mask.view(np.int64), HASHES))], ["slot", "mask"])
 
-    filled = known.mapInArrow(place, "slot int, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
+    filled = known.mapInArrow(place, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
     grams.unpersist()
-    masks[filled.column("slot").to_numpy()] = filled.column("mask").to_numpy().view(np.uint64)
+    masks.reshape(-1)[filled.column("slot").to_numpy()] = filled.column("mask").to_numpy().view(np.uint64)
     return LanguageFilter(languages, masks)
 
 
 def language_of(text: Column, languages: LanguageFilter, spark) -> Column:
     """A struct ``lang, score`` for a text column: ``und`` and 0 where the text is null or has no letter."""
-    shared = spark.sparkContext.broadcast((languages.languages, languages.masks))
-    held: list[LanguageFilter] = []
+    shared = spark.sparkContext.broadcast(languages)
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        if not held:
-            held.append(LanguageFilter(*shared.value))
-        return pd.DataFrame([held[0].predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict(text)
 

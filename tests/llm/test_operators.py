@@ -87,6 +87,15 @@ def test_language_and_quality_learn(spark):
     assert identify_languages(documents, fit_languages(empty)).where("lang_pred != 'und'").isEmpty()
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(8)
+    tongues = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(3)] for _ in range(130)]
+    rows = [(i, _prose(rng, tongues[i % 130], 30), f"l{i % 130}", 0) for i in range(260)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    got = identify_languages(documents, fit_languages(documents)).collect()
+    assert all(r.lang_pred == r.lang and r.score > 0.9 for r in got)
+
+
 def test_chat_round_trip(spark):
     # made up: control strings of this and other templates inside texts
     turns = [
