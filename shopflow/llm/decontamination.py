@@ -2,7 +2,7 @@
 
 An item that occurs with at most k edits leaves at least one of k + 1 pieces untouched (pigeonhole). All pieces are
 searched at once with an Aho-Corasick automaton; around each hit, Myers' bit-parallel distance settles the match.
-Case and white space don't count. The items go to every task in blocks of bounded size, the documents never move.
+Case and white space don't count, nor does punctuation beside an item. The items go to every task in blocks of bounded size, the documents never move.
 """
 
 from __future__ import annotations
@@ -23,15 +23,29 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def best_distance(item: str, text: str) -> int:
-    """The fewest edits that turn ``item`` into some part of ``text`` (Myers' bit-parallel algorithm)."""
+def _in_word(c: str) -> bool:
+    return c.isalnum() or c == "_"
+
+
+def best_distance(item: str, text: str, whole_words: bool = False) -> int:
+    """The fewest edits that turn ``item`` into some part of ``text`` (Myers' bit-parallel algorithm).
+
+    With ``whole_words``, a word at either end of the item must also end there in the text, before any character that
+    belongs to no word; one edit makes up for each end that doesn't. The text's own ends then need such a character, too.
+    """
     if not item:
         return 0
+    before, after = whole_words and _in_word(item[0]), whole_words and _in_word(item[-1])
+    size = before + len(item) + after
     where: dict[str, int] = defaultdict(int)
-    for i, c in enumerate(item):
+    for i, c in enumerate(item, int(before)):
         where[c] |= 1 << i
-    every, last = (1 << len(item)) - 1, 1 << (len(item) - 1)
-    up, down, now = every, 0, len(item)
+    if edges := int(before) | int(after) << (size - 1):
+        for c in set(text):
+            if not _in_word(c):
+                where[c] |= edges
+    every, last = (1 << size) - 1, 1 << (size - 1)
+    up, down, now = every, 0, size
     best = now
     for c in text:
         same = where.get(c, 0)
@@ -75,7 +89,7 @@ class ItemSearch:
                 tried.add((n, start))
                 _, item, edits = self.items[n]
                 # whole words only: an item mustn't end inside a longer word
-                distance = best_distance(f" {item} ", f" {text} "[max(0, start - edits) : start + len(item) + edits + 2])
+                distance = best_distance(item, f" {text} "[max(0, start - edits) : start + len(item) + edits + 2], whole_words=True)
                 if distance <= edits:
                     found[n] = min(distance, found.get(n, distance))
         return sorted((self.items[n][0], d) for n, d in found.items())

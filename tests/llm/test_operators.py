@@ -164,6 +164,17 @@ def test_edit_distance_and_leaks(spark):
     assert [r.doc_id for r in without_benchmark(_documents(spark, texts), items).collect()] == [2, 3, 4, 5]
 
 
+def test_punctuation_beside_a_leak_is_free(spark):
+    short, longer = "who wrote hamlet", "who wrote hamlet and when"
+    items = spark.createDataFrame([(1, short), (2, longer), (3, "is it so?")], "item_id long, text string")
+    texts = [
+        "who wrote hamlet?", "(Who wrote Hamlet)", f'"{longer}"', f'"{longer.replace("wrote", "wrot")}"', "who wrote hamlets", "is it so?yes",
+        "xwho wrote hamlet and whenx",
+    ]
+    got = contaminated_documents(_documents(spark, texts), items).collect()
+    assert {tuple(r) for r in got} == {(0, 1, 0), (1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 2, 1), (5, 3, 0)}
+
+
 def test_archives_round_trip(spark, scratch):
     page = "<p>" + "é" * 60 + "\r\n\r\nWARC/1.1\r\n</p>"
     html = {3: page, 1: page, 2: "short", 4: "short", 5: None, 6: page + "x"}
