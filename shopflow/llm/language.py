@@ -23,6 +23,8 @@ HASHES = 2
 WORD = 64  # languages that share a word of every slot
 SAMPLE = 4000  # texts to learn from for each language, about; fewer are all taken
 KNOWN_SHARE = 0.2  # a language contains an n-gram it uses at least this often, against the language that uses it most
+CHANCE = 2  # an n-gram seen no more often than this may be chance: it never takes an n-gram from another language
+CHANCE_SHARE = 1e-5  # of a language's characters: up to this share, and CHANCE at most, n-grams are not learned
 UNDETERMINED = "und"
 _MIX = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -84,7 +86,8 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     language teach nothing. N-gram counts are summed in Spark; the driver gets the filter's slots, a fixed number.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counted = sorted(labelled.groupBy("lang").count().collect(), key=lambda r: (-r["count"], r["lang"]))
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.avg(F.length("text")).alias("characters")).collect()
+    counted = sorted(counts, key=lambda r: (-r["count"], r["lang"]))
     languages = [r["lang"] for r in counted]
     masks = np.zeros((-(-len(languages) // WORD), 1 << SLOT_BITS), np.uint64)
     if not languages:
@@ -92,6 +95,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000))
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     most = F.get(F.lit([int(1_000_000 * min(1, sample / r["count"])) for r in counted]), F.col("language"))
+    rare = [min(CHANCE, int(CHANCE_SHARE * r["characters"] * min(sample, r["count"]))) for r in counted]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,12 +111,12 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     grams = (
         labelled.select(language.alias("language"), draw.alias("draw"), "text").where(F.col("draw") < most).select("language", "text")
         .mapInArrow(count, "language int, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
-    ).where("n > 2").persist()
+    ).where(F.col("n") > F.get(F.lit(rare), F.col("language"))).persist()
     totals = {r["language"]: r["n"] for r in grams.groupBy("language").agg(F.sum("n").alias("n")).collect()}
     rate = F.col("n") / F.get(F.lit([totals.get(k, 1) for k in range(len(languages))]), F.col("language"))
     known = (
-        grams.withColumn("use", F.struct(rate.alias("rate"), "language"))
-        .groupBy("gram").agg(F.max("use.rate").alias("most"), F.collect_list("use").alias("uses"))  # one a language
+        grams.withColumn("use", F.struct(rate.alias("rate"), "language")).withColumn("sure", F.when(F.col("n") > CHANCE, rate).otherwise(0.0))
+        .groupBy("gram").agg(F.max("sure").alias("most"), F.collect_list("use").alias("uses"))  # one a language
         .select("gram", F.explode(F.filter("uses", lambda u: u["rate"] >= F.col("most") * KNOWN_SHARE)).alias("use"))
         .select("gram", "use.language")
     )

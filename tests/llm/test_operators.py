@@ -96,6 +96,16 @@ def test_every_language_is_learned(spark):
     assert all(r.lang_pred == r.lang and r.score > 0.9 for r in got)
 
 
+def test_a_language_with_one_text_is_learned(spark):
+    rng = random.Random(9)
+    common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(50)]
+    lone = " ".join("".join(rng.choices("ijklmnopqrstuvwxyz", k=6)) for _ in range(70))
+    rows = [(i, _prose(rng, common, 40), "often", 0) for i in range(50)] + [(50, lone, "once", 0)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    got = identify_languages(documents, fit_languages(documents)).collect()
+    assert all(r.lang_pred == r.lang and r.score > 0.9 for r in got)
+
+
 def test_chat_round_trip(spark):
     # made up: control strings of this and other templates inside texts
     turns = [
