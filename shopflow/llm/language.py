@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.sampling import last_drawn
+
 GRAM = 4
 SLOT_BITS = 21
 HASHES = 2
@@ -92,9 +94,9 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     masks = np.zeros((-(-len(languages) // WORD), 1 << SLOT_BITS), np.uint64)
     if not languages:
         return LanguageFilter([], masks)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000))
+    draw = F.xxhash64("doc_id", F.lit(3))
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    most = F.get(F.lit([int(1_000_000 * min(1, sample / r["count"])) for r in counted]), F.col("language"))
+    most = F.get(F.lit([last_drawn(sample, r["count"]) for r in counted]), F.col("language"))
     rare = [min(CHANCE, int(CHANCE_SHARE * r["characters"] * min(sample, r["count"]))) for r in counted]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +111,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
                 yield pa.RecordBatch.from_arrays(columns, ["language", "gram", "n"])
 
     grams = (
-        labelled.select(language.alias("language"), draw.alias("draw"), "text").where(F.col("draw") < most).select("language", "text")
+        labelled.select(language.alias("language"), draw.alias("draw"), "text").where(F.col("draw") <= most).select("language", "text")
         .mapInArrow(count, "language int, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     ).where(F.col("n") > F.get(F.lit(rare), F.col("language"))).persist()
     totals = {r["language"]: r["n"] for r in grams.groupBy("language").agg(F.sum("n").alias("n")).collect()}

@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.sampling import last_drawn
 from shopflow.llm.storage import stored
 
 SAMPLE = 20_000  # labelled texts to learn from, about
@@ -106,8 +107,7 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> RuleEnsemble:
     without labels nothing speaks against a text, and every score is near 1.
     """
     labelled = labelled.where("quality in (0, 1)")
-    share = min(1, sample / max(labelled.count(), 1))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000)
+    draw = F.xxhash64("doc_id", F.lit(5)) <= last_drawn(sample, labelled.count())
     rows = stored(
         labelled.where(draw).select(F.col("quality").cast("double").alias("label"), text_statistics(F.col("text")).alias("s"))
         .select("label", "s.*"),

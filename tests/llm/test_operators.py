@@ -17,6 +17,7 @@ from shopflow.llm.embeddings import near_duplicate_embeddings
 from shopflow.llm.language import fit_languages, identify_languages
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.quality import fit_quality, score_quality
+from shopflow.llm.sampling import last_drawn
 from shopflow.llm.sharding import shard_documents
 from shopflow.llm.simhash import fingerprint, near_duplicate_documents, without_near_duplicates
 from shopflow.llm.urls import UrlRule, judge_urls
@@ -106,6 +107,14 @@ def test_a_language_with_one_text_is_learned(spark):
     assert all(r.lang_pred == r.lang and r.score > 0.9 for r in got)
 
 
+def test_samples_of_any_number_of_rows():
+    lowest = -(1 << 63)
+    for rows in (4001, 10**6, 10**10, 10**15):
+        drawn = (last_drawn(4000, rows) - lowest + 1) / 2**64
+        assert drawn * rows == pytest.approx(4000, rel=1e-3)
+    assert last_drawn(4000, 0) == last_drawn(4000, 4000) == (1 << 63) - 1
+
+
 def test_chat_round_trip(spark):
     # made up: control strings of this and other templates inside texts
     turns = [
