@@ -194,16 +194,21 @@ def near_duplicate_documents(documents: DataFrame, words: int = 4, distance: int
 
 
 def without_near_duplicates(documents: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """``documents`` with one row of each near-duplicate group: that with the smallest doc_id.
+    """``documents`` with one row of each near-duplicate group: that with the smallest doc_id, or any if none has an id.
 
-    Rows that repeat a doc_id count as one document. Rows without a doc_id are kept.
+    Rows are told apart by a 64-bit hash of doc_id and text, so different texts that share a doc_id, or have none, stand
+    for themselves; of rows equal in both, one is kept.
     """
-    groups = near_duplicate_documents(documents, words, distance)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = documents.join(stored(gone, "duplicates"), "doc_id", "left_anti")
-    repeated = stored(documents.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("document"))
+    groups = near_duplicate_documents(rows.select(F.col("row").alias("doc_id"), "document.text"), words, distance)
+    members = stored(
+        rows.groupBy("row").agg(F.min(F.col("document.doc_id").cast("long")).alias("id"), F.count("*").alias("n"))
+        .join(groups.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row"),
+        "group-members",
+    )
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row")
+    kept = rows.join(stored(members.join(first, "row", "left_anti").select("row"), "duplicates"), "row", "left_anti")
+    repeated = stored(members.where("n > 1").select("row"), "repeated-rows")
     if not repeated.isEmpty():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
-            kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        )
-    return kept.select(*documents.columns)
+        kept = kept.join(repeated, "row", "left_anti").unionByName(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select("document.*")

@@ -69,6 +69,14 @@ def test_simhash_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(group))
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    rng = random.Random(12)
+    a, b, c, d = (_prose(rng, [f"w{i}" for i in range(500)], 60) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (3, a), (3, c), (3, c), (None, b), (None, d), (None, d)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (1, b), (3, c), (0, d)])
+
+
 def test_language_and_quality_learn(spark):
     rng = random.Random(3)
     tongues = {"aa": ["banana", "mamba", "nabana"], "oo": ["kolomo", "tokoro", "molok"]}
