@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.clustering import cluster_vectors
 from shopflow.llm.decontamination import contaminated_documents
 from shopflow.llm.embeddings import near_duplicate_embeddings
 from shopflow.llm.language import fit_languages, identify_languages
@@ -102,3 +103,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for the url of every page."""
     return judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in eight clusters after ten rounds, in integer arithmetic."""
+    return cluster_vectors(table(spark, folder, "embeddings"), clusters=8, rounds=10, dimensions=64)

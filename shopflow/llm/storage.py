@@ -22,3 +22,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Rewritten:
+    """A table that an iteration writes anew each time. Each version goes once the next one is complete."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self._path: str | None = None  # a folder that this object made
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``df``, which may read the version before it, written and read back."""
+        spark = df.sparkSession
+        path = run_folder(spark, self.name)
+        df.write.parquet(path)
+        self.remove(spark)
+        self._path = path
+        return spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, spark: SparkSession) -> None:
+        """Delete the last version."""
+        if self._path:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(self._path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._path = None
