@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.alignment import align_tokenizers
 from shopflow.llm.clustering import cluster_vectors
 from shopflow.llm.decontamination import contaminated_documents
 from shopflow.llm.embeddings import near_duplicate_embeddings
@@ -31,9 +32,9 @@ URL_RULES = [
 ]
 
 
-def tokenizer_file() -> str:
-    """The word-level tokenizer among the files in TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A file in TOKENIZER_DIR, by default the word-level tokenizer."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -108,3 +109,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings in eight clusters after ten rounds, in integer arithmetic."""
     return cluster_vectors(table(spark, folder, "embeddings"), clusters=8, rounds=10, dimensions=64)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of a byte-level and a piece tokenizer aligned in every document, with corpus-wide counts of the ids that meet."""
+    return align_tokenizers(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
