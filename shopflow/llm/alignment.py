@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopflow.llm.bytelevel import BYTE_OF_LETTER
 from shopflow.llm.storage import stored
 
 RADIX = 128  # parts of the second side's ids
@@ -46,13 +47,6 @@ ALIGNED_DDL = (
 )
 
 
-def _letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: printable bytes themselves, the others from 256 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
 class ByteTokenizer:
     """A byte-level tokenizer from its JSON file: ids of a text, in which control strings are plain text, and the bytes of each id."""
 
@@ -60,9 +54,9 @@ class ByteTokenizer:
         self.path = path
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        letters, special = _letters(), {t["id"] for t in content["added_tokens"]}
+        special = {t["id"] for t in content["added_tokens"]}
         vocabulary = {i: t for t, i in content["model"]["vocab"].items() if i not in special}
-        self.bytes = [bytes(letters[c] for c in vocabulary[i]) if i in vocabulary else b"" for i in range(max(vocabulary) + 1)]
+        self.bytes = [bytes(BYTE_OF_LETTER[c] for c in vocabulary[i]) if i in vocabulary else b"" for i in range(max(vocabulary) + 1)]
         ranks = {b: i for i, b in enumerate(self.bytes) if b}
         self._fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         probe = " Some words,\n\n  it's 12 of <|them|> überall."

@@ -74,7 +74,7 @@ class ItemSearch:
         if pieces:
             self.automaton.make_automaton()
 
-    def find(self, text: str | None) -> list[tuple[int, int]]:
+    def find(self, text: str | None) -> list[tuple[int | None, int]]:
         """(item id, edits) for each item that occurs in the text, with the fewest edits."""
         text = plain(text)
         if not text or not self.items:
@@ -92,12 +92,12 @@ class ItemSearch:
                 distance = best_distance(item, f" {text} "[max(0, start - edits) : start + len(item) + edits + 2], whole_words=True)
                 if distance <= edits:
                     found[n] = min(distance, found.get(n, distance))
-        return sorted((self.items[n][0], d) for n, d in found.items())
+        return [(self.items[n][0], d) for n, d in sorted(found.items())]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
-    for r in benchmark.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator():
+    for r in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
         if block and size + len(r["text"]) > BLOCK_CHARACTERS:
             yield block
             block, size = [], 0
@@ -111,7 +111,7 @@ def benchmark_items(text: Column, benchmark: DataFrame, share: float = EDIT_SHAR
     """An array of ``item_id, edits``: the items of ``benchmark(item_id, text)`` that a text column contains.
 
     An item may differ by ``share`` of its characters, rounded down, so short items must occur as they are. Null or blank
-    items occur nowhere, null texts contain nothing, and a repeated item is found as often as it comes.
+    items occur nowhere, null texts contain nothing, and a repeated item is found as often as it comes. An item without an id is found like any other.
     """
     found = [F.array().cast("array<struct<item_id:long,edits:int>>")]
     for block in _blocks(benchmark):

@@ -36,7 +36,7 @@ _PIECE = 1 << 20
 def _grams(text: str | None) -> Iterator[np.ndarray]:
     """Hashes of the n-grams of a text's lower-cased words, piece by piece; nothing if it has no letter."""
     plain = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not plain:
+    if not any(map(str.isalpha, plain)):  # signs such as ½ are neither digits nor letters
         return
     points = np.frombuffer(f"  {plain}  ".encode("utf-32-le", "replace"), np.uint32)
     for at in range(0, len(points) - GRAM + 1, _PIECE):
@@ -57,8 +57,11 @@ def _slots(h: np.ndarray, k: int) -> np.ndarray:
 class LanguageFilter:
     """A fitted filter: ``languages`` by falling frequency, and for each 64 of them a row with a bitmask for each slot."""
 
-    def __init__(self, languages: list[str], masks: np.ndarray):
+    def __init__(self, languages: list[str], masks: np.ndarray, false_rate: np.ndarray | None = None):
         self.languages, self.masks = languages, masks
+        if false_rate is not None:
+            self.false_rate = false_rate
+            return
         bits = [(masks[i // WORD], np.uint64(1 << i % WORD)) for i in range(len(languages))]
         self.false_rate = np.array([min((row & bit != 0).mean() ** HASHES, 0.99) for row, bit in bits])
 
@@ -84,7 +87,7 @@ class LanguageFilter:
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     """Learn the filter from ``labelled(doc_id, text, lang)``: all its languages, at 16 MB for each 64 of them.
 
-    About ``sample`` whole texts of each language are read, chosen by a hash of doc_id. Rows without text or
+    About ``sample`` whole texts of each language are read, chosen by a hash of doc_id, or of the text where that is null. Rows without text or
     language teach nothing. N-gram counts are summed in Spark; the driver gets the filter's slots, a fixed number.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
@@ -94,7 +97,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     masks = np.zeros((-(-len(languages) // WORD), 1 << SLOT_BITS), np.uint64)
     if not languages:
         return LanguageFilter([], masks)
-    draw = F.xxhash64("doc_id", F.lit(3))
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(3))).otherwise(F.xxhash64("doc_id", F.lit(3)))
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     most = F.get(F.lit([last_drawn(sample, r["count"]) for r in counted]), F.col("language"))
     rare = [min(CHANCE, int(CHANCE_SHARE * r["characters"] * min(sample, r["count"]))) for r in counted]
@@ -138,11 +141,13 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
 
 def language_of(text: Column, languages: LanguageFilter, spark) -> Column:
     """A struct ``lang, score`` for a text column: ``und`` and 0 where the text is null or has no letter."""
-    shared = spark.sparkContext.broadcast(languages)
+    # plain values: an object of this package would be looked up in a package that executors need not have
+    shared = spark.sparkContext.broadcast((languages.languages, languages.masks, languages.false_rate))
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        fitted = LanguageFilter(*shared.value)
+        return pd.DataFrame([fitted.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict(text)
 

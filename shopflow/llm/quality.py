@@ -103,11 +103,12 @@ def _paths(tree: str, names: list[str]) -> list[Rule]:
 def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> RuleEnsemble:
     """Learn from ``labelled(doc_id, text, quality)``: rows of quality 0 or 1; others teach nothing.
 
-    About ``sample`` whole texts are read, chosen by a hash of doc_id. If all have one label, every score is near that label;
+    About ``sample`` whole texts are read, chosen by a hash of doc_id, or of the text where that is null. If all have one label, every score is near that label;
     without labels nothing speaks against a text, and every score is near 1.
     """
     labelled = labelled.where("quality in (0, 1)")
-    draw = F.xxhash64("doc_id", F.lit(5)) <= last_drawn(sample, labelled.count())
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(5))).otherwise(F.xxhash64("doc_id", F.lit(5)))
+    draw = key <= last_drawn(sample, labelled.count())
     rows = stored(
         labelled.where(draw).select(F.col("quality").cast("double").alias("label"), text_statistics(F.col("text")).alias("s"))
         .select("label", "s.*"),

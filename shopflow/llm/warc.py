@@ -23,9 +23,14 @@ _EOL = "\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _id(kind: str) -> Column:
-    """A record id in the form of a UUID, from the page and the kind of record."""
-    digits = F.md5(F.concat(F.lit(kind), F.col("_key")))
+def _key(page_id: Column, url: Column) -> Column:
+    """What tells a page's records from those of others."""
+    return F.concat_ws(" ", F.coalesce(page_id.cast("string"), F.lit("-")), "digest", url)
+
+
+def _id(kind: str, key: str = "_key") -> Column:
+    """A record id in the form of a UUID, from the page and the kind of record; null without a key."""
+    digits = F.md5(F.concat(F.lit(kind), F.col(key)))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -35,9 +40,14 @@ def _fields(**values: Column | str) -> Column:
     return F.concat_ws("", *lines)
 
 
+def _utc_now() -> Column:
+    """The time in UTC, whatever zone the session formats times in."""
+    return F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+
+
 def _record(kind: Column | str, block: Column, **fields: Column | str) -> Column:
     size = F.octet_length(block).cast("string")
-    head = _fields(WARC_Type=kind, WARC_Date=F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"), **fields, Content_Length=size)
+    head = _fields(WARC_Type=kind, WARC_Date=F.date_format(_utc_now(), "yyyy-MM-dd'T'HH:mm:ss'Z'"), **fields, Content_Length=size)
     return F.concat(F.lit("WARC/1.1" + _EOL), head, F.lit(_EOL), block)
 
 
@@ -53,12 +63,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
         {"digest": F.sha2(F.col("payload").cast("binary"), 256), "size": F.octet_length("payload").cast("long")}
     )
     repeated = stored(
-        rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-        .where("n > 1").drop("n"),
+        rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
+        .agg(F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("least"), F.count("*").alias("n"))
+        .where("n > 1").select("digest", F.col("least.page_id").alias("first"), F.col("least.url").alias("first_url")),
         "repeated-payloads",
     )
     total = rows.agg(F.sum(F.col("size") + 1500)).first()[0] or 0
-    uri = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
+    line = lambda url: F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A")
+    uri = line("url")
     revisit = F.coalesce(F.col("page_id") > F.col("first"), F.lit(False))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_EOL}Content-Type: text/html; charset=utf-8{_EOL}Content-Length: "), F.col("size").cast("string"),
@@ -70,6 +82,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         _record(
             F.when(revisit, "revisit").otherwise("response"), http, WARC_Record_ID=_id("response"), WARC_Target_URI=uri,
             WARC_Payload_Digest=F.concat(F.lit("sha256:"), F.col("digest")), WARC_Profile=F.when(revisit, _SAME_PAYLOAD),
+            WARC_Refers_To=_id("response", "_first"), WARC_Refers_To_Target_URI=F.when(revisit, line("first_url")),
             Content_Type="application/http;msgtype=response",
         ),
         _record(
@@ -83,7 +96,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     )
     (
         rows.join(repeated, "digest", "left")
-        .withColumn("_key", F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("-")), "digest", "url"))
+        .withColumns({"_key": _key(F.col("page_id"), F.col("url")), "_first": F.when(revisit, _key(F.col("first"), F.col("first_url")))})
         .repartition(int(total // FILE_BYTES) + 1, "_key")
         .select(F.explode(records).alias("value"))
         .write.option("lineSep", _EOL * 2).option("compression", "gzip").text(path)
