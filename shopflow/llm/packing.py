@@ -8,6 +8,7 @@ What the driver holds depends on the sequence length, not on the number of docum
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,14 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopflow.llm.bytelevel import LETTERS
 from shopflow.llm.numbering import numbered
 from shopflow.llm.storage import stored
 
 SEQUENCE = 4096
 CACHED_WORDS = 1_000_000
+PART = 1_000_000  # pieces of one length that a task numbers, about
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # but no apostrophe, which may belong to the word before it
 GRAIN = 64  # pieces are cut for filling at multiples of so many ids
 
 
+def _plain(word: str) -> str | None:
+    """A word of letters alone as the tokenizer's model sees it: composed, in lower case, a letter for each byte; else None."""
+    if not word.isalpha():
+        return None
+    if word.isascii():
+        return word.lower()
+    composed = unicodedata.normalize("NFC", word)
+    # letter by letter, as a sigma at a word's end would change otherwise; a letter's lower case may hold a mark, which is no letter
+    lower = "".join(map(str.lower, composed)) if "Σ" in composed else composed.lower()
+    return lower.encode().decode("latin-1").translate(LETTERS) if lower.isalpha() else None
+
+
 class _Words(dict):
     """Ids of words as little-endian 32-bit bytes, encoded when first asked for."""
 
@@ -35,16 +51,17 @@ class _Words(dict):
         self.whole, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
+        bare = word.rstrip(SIGNS)
+        if bare != word and bare.isalpha():  # signs after a letter are tokens of their own
+            return self[bare] + self[word[len(bare) :]]
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if word.isascii() and word.isalpha():  # no rule of the tokenizer but lower case applies
-            ids = np.array([t.id for t in self.model.tokenize(word.lower())], "<u4").tobytes()
+        if (plain := _plain(word)) is not None:
+            ids = [t.id for t in self.model.tokenize(plain)]
         else:
-            ids = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+            ids = self.whole.encode(word, add_special_tokens=False).ids
+        self[word] = packed = b"".join([i.to_bytes(4, "little") for i in ids])
+        return packed
 
 
 class TextEncoder:
@@ -202,7 +219,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int, sequence: int
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names}
+            cols = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names if n != "doc_id"}
             order = np.lexsort((cols["rank"], cols["length"]))
             lengths, first = np.unique(cols["length"][order], return_index=True)
             rows = []
@@ -217,11 +234,14 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int, sequence: int
                             sizes = [4 * min(GRAIN, p.start + p.part - t) for t in range(p.start, p.start + p.part, GRAIN)]
                             crc = _joined_crc(cols["grains"][row][grains].tolist(), sizes)
                         start = int(cols["start"][row]) + p.start
-                        rows.append((cols["doc_id"][row], start, p.part, crc, cols["doc_tokens"][row], p.sequence + r - p.rank, p.offset))
+                        rows.append((row, start, p.part, crc, cols["doc_tokens"][row], p.sequence + r - p.rank, p.offset))
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64(), from_pandas=True) for c in (zip(*rows) if rows else [[]] * 7)], names)
+            at, *others = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 7)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(at), *others], names)
 
-    ranked = numbered(pieces, ["length"], ["doc_id", "start"], "rank", [F.col("doc_id"), F.col("start"), F.col("ids_crc32")])
+    by = ["doc_id", "start", "ids_crc32"]
+    parts = 256 + max(histogram.values(), default=0) // PART
+    ranked = numbered(pieces, ["length"], by, "rank", [F.col(c) for c in by], parts)
     return ranked.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "grains", "rank").mapInArrow(
         place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     )
