@@ -217,6 +217,28 @@ def sliding_window_counts(bucket_counts: DataFrame, window_s: int = WINDOW_SECON
     )
 
 
+def sliding_window_spans(bucket_counts: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """``ad_id, first_start, last_start, click_count``: successive windows of an ad with equally many clicks, as one row.
+
+    A sweep over window starts: a bucket's clicks enter at the first window that holds them and leave after the last one.
+    Only starts at which the number changes are rows, at most two for a bucket, however long the windows are. An ad's changes
+    are summed in order by one task; their number grows with the time the ad has run, not with its clicks.
+    """
+    enter, leave = F.col("bucket") - F.lit(window_s // slide_s - 1), F.col("bucket") + 1
+    moves = F.array(F.struct(enter.alias("start"), F.col("n").alias("by")), F.struct(leave.alias("start"), (-F.col("n")).alias("by")))
+    changes = (
+        bucket_counts.select("ad_id", F.explode(moves).alias("move"))
+        .groupBy("ad_id", F.col("move.start").alias("start")).agg(F.sum("move.by").alias("by"))
+        .where(F.col("by") != 0)
+    )
+    in_order = Window.partitionBy("ad_id").orderBy("start")
+    spans = changes.select(
+        "ad_id", "start", (F.lead("start").over(in_order) - 1).alias("last"), F.sum("by").over(in_order).cast("long").alias("click_count")
+    )
+    at = lambda start: F.timestamp_seconds(F.col(start) * F.lit(slide_s))
+    return spans.where(F.col("click_count") > 0).select("ad_id", at("start").alias("first_start"), at("last").alias("last_start"), "click_count")
+
+
 def slide_buckets(clicks: DataFrame, slide_s: int = SLIDE_SECONDS) -> DataFrame:
     """``ad_id, bucket, n``: clicks per ad and slide-sized bucket of event time."""
     bucket = F.floor(F.col("ts") / F.lit(slide_s * 1000)).cast("long")

@@ -31,6 +31,7 @@ from shopflow.sources.conditions import Condition, load_condition, load_conditio
 from shopflow.streaming.jobs import (
     LANDED_SCHEMA,
     Stores,
+    active_user_counts,
     active_user_jobs,
     ad_jobs,
     admit_clicks,
@@ -530,6 +531,20 @@ def stream_sliding_window(spark: SparkSession, base: str, folder: str | None = N
     return AD.sliding_window_counts(stores.buckets.latest(spark))
 
 
+def stream_sliding_spans(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Each ad's clicks of the past hour, as spans of time in which the number stays the same."""
+    stores, records = _stream_setup(spark, base, "stream_sliding_spans", folder)
+    _finish(slide_buckets(L.parse_lines(records), stores))
+    return AD.sliding_window_spans(stores.buckets.latest(spark))
+
+
+def stream_daily_active_users(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The number of users who clicked on each day, counted while the clicks stream in."""
+    stores, records = _stream_setup(spark, base, "stream_daily_active_users", folder)
+    _finish(active_user_counts(L.parse_lines(records, strict=True), stores))
+    return stores.active_users.latest(spark)
+
+
 def stream_dedup(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     stores, records = _stream_setup(spark, base, "stream_dedup", folder)
     out = f"{stores.root}/first_clicks"

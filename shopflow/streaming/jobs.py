@@ -67,6 +67,7 @@ CAPPED_SCHEMA = _schema(
 )
 LANDED_SCHEMA = _schema(("value", _S), ("kafka_partition", T.IntegerType()), ("kafka_offset", _L), ("ingest_ts", T.TimestampType()))
 BUCKET_SCHEMA = _schema(("ad_id", _S), ("bucket", _L), ("n", _L))
+ACTIVE_SCHEMA = _schema(("day", _S), ("active_users", _L))
 
 
 @dataclass(frozen=True)
@@ -132,6 +133,10 @@ class Stores:
     def first_seen_hash(self) -> KeyValueStore:
         return KeyValueStore(f"{self.root}/hash_first_seen")
 
+    @property
+    def active_users(self) -> VersionedStore:
+        return VersionedStore(f"{self.root}/active_users", ACTIVE_SCHEMA, ["day"])
+
     @property
     def capped(self) -> VersionedStore:
         return VersionedStore(f"{self.root}/capped_counts", CAPPED_SCHEMA, ["day", "user_id", "ad_id"], ["day"])
@@ -391,6 +396,30 @@ def first_seen(strict_clicks: DataFrame, stores: Stores, lateness: str | None =
     return _start(agg, stores, "first_seen", batch, trigger)
 
 
+def active_user_counts(
+    strict_clicks: DataFrame, stores: Stores, lateness: str | None = None, trigger: dict = AVAILABLE_NOW
+) -> StreamingQuery:
+    """The number of users who clicked on each UTC day, kept current in ``stores.active_users``.
+
+    Two kinds of state follow one another in one query: the first click of each day and user passes, and those are
+    counted by day. A day's number therefore never falls, and copies of records change nothing. Without ``lateness`` every
+    day and user is remembered; with it, they are forgotten that long after the day's newest click, so a user may count again
+    for clicks that land later still.
+    """
+    dated = L.with_day(strict_clicks).select("day", "user_id", "ts")
+    if lateness is None:
+        users = dated.dropDuplicates(["day", "user_id"])
+    else:
+        users = dated.withColumn("event_time", event_timestamp("ts")).withWatermark("event_time", lateness)
+        users = users.dropDuplicatesWithinWatermark(["day", "user_id"])
+
+    def batch(updated: DataFrame, batch_id: int) -> None:
+        stores.active_users.write(updated, batch_id)
+
+    counts = users.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
+    return _start(counts, stores, "active_user_counts", batch, trigger)
+
+
 # --- smaller stateful jobs ---------------------------------------------------------------
 
 
