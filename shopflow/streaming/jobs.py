@@ -99,51 +99,51 @@ class Stores:
 
     @property
     def user_ad_counts(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/user_ad_counts", COUNT_SCHEMA, ["day", "user_id", "ad_id"], ["day"])
+        return VersionedStore(f"{self.root}/user_ad_counts", COUNT_SCHEMA, ["day", "user_id", "ad_id"], ["day"], forget=True)
 
     @property
     def blacklist(self) -> SetStore:
-        return SetStore(f"{self.root}/{BLACKLIST_SET}")
+        return SetStore(f"{self.root}/{BLACKLIST_SET}", forget=True)
 
     @property
     def daily(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/daily_counts", DAILY_SCHEMA, ["day", "area", "city", "ad_id"], ["day"])
+        return VersionedStore(f"{self.root}/daily_counts", DAILY_SCHEMA, ["day", "area", "city", "ad_id"], ["day"], forget=True)
 
     @property
     def daily_hash(self) -> KeyValueStore:
-        return KeyValueStore(f"{self.root}/hash_daily_counts")
+        return KeyValueStore(f"{self.root}/hash_daily_counts", forget=True)
 
     @property
     def top3(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/area_top3", TOP_SCHEMA, ["day", "area"])
+        return VersionedStore(f"{self.root}/area_top3", TOP_SCHEMA, ["day", "area"], forget=True)
 
     @property
     def minutes(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/minute_counts", MINUTE_SCHEMA, ["day", "ad_id", "minute_ms"], ["day"])
+        return VersionedStore(f"{self.root}/minute_counts", MINUTE_SCHEMA, ["day", "ad_id", "minute_ms"], ["day"], forget=True)
 
     @property
     def last_hour(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/last_hour", LAST_HOUR_SCHEMA, ["ad_id"])
+        return VersionedStore(f"{self.root}/last_hour", LAST_HOUR_SCHEMA, ["ad_id"], forget=True)
 
     @property
     def first_seen(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/first_seen", FIRST_SEEN_SCHEMA, ["day", "user_id"], ["day"])
+        return VersionedStore(f"{self.root}/first_seen", FIRST_SEEN_SCHEMA, ["day", "user_id"], ["day"], forget=True)
 
     @property
     def first_seen_hash(self) -> KeyValueStore:
-        return KeyValueStore(f"{self.root}/hash_first_seen")
+        return KeyValueStore(f"{self.root}/hash_first_seen", forget=True)
 
     @property
     def active_users(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/active_users", ACTIVE_SCHEMA, ["day"])
+        return VersionedStore(f"{self.root}/active_users", ACTIVE_SCHEMA, ["day"], forget=True)
 
     @property
     def capped(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/capped_counts", CAPPED_SCHEMA, ["day", "user_id", "ad_id"], ["day"])
+        return VersionedStore(f"{self.root}/capped_counts", CAPPED_SCHEMA, ["day", "user_id", "ad_id"], ["day"], forget=True)
 
     @property
     def buckets(self) -> VersionedStore:
-        return VersionedStore(f"{self.root}/slide_buckets", BUCKET_SCHEMA, ["ad_id", "bucket"])
+        return VersionedStore(f"{self.root}/slide_buckets", BUCKET_SCHEMA, ["ad_id", "bucket"], forget=True)
 
 
 @contextlib.contextmanager

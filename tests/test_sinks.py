@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.sinks import folders
 from shopflow.sinks import jdbc as JD
 from shopflow.sinks import redis as RD
 from shopflow.sinks import tables as TB
@@ -167,7 +168,7 @@ def test_interrupted_snapshot_loses_nothing(spark, scratch):
     members = lambda *names: spark.createDataFrame([(n,) for n in names], "member string")
     store.add(spark, members("u1", "u2"), 1)
     store.add(spark, members("u3"), 99)
-    os.makedirs(f"{scratch}/snapshots/upto=100")
+    os.makedirs(f"{scratch}/runs/batch_id=100")
     for _ in range(2):  # the second replay finds a finished snapshot of the same batch
         store.add(spark, members("u4"), 100)
         assert {r["member"] for r in store.members(spark).collect()} == {"u1", "u2", "u3", "u4"}
@@ -175,15 +176,42 @@ def test_interrupted_snapshot_loses_nothing(spark, scratch):
     assert {r["member"] for r in store.members(spark).collect()} == {"u1", "u2", "u3", "u4", "u5"}
 
 
-def test_reads_take_one_snapshot_and_the_batches_after_it(spark, scratch):
+def test_reads_take_few_folders(spark, scratch):
     store = VersionedStore(scratch, KeyValueStore.SCHEMA, ["hash_key", "field"], snapshot_every=3)
     for b in range(9):
         store.write(_kv(spark, [("h", f"k{b}", str(b))]), b)
     files = store.latest(spark, before=9).inputFiles()
-    assert {"/".join(f.split(scratch)[1].split("/")[1:3]) for f in files} == {"snapshots/upto=6", "batches/span=2"}
+    assert {"/".join(f.split(scratch)[1].split("/")[1:3]) for f in files} == {"runs/batch_id=3", "runs/batch_id=6", "batches/span=2"}
     assert store.latest(spark, before=9).count() == 9
 
 
+def test_a_merge_writes_what_changed_and_old_folders_go(spark, scratch):
+    store = VersionedStore(scratch, KeyValueStore.SCHEMA, ["hash_key", "field"], snapshot_every=3, forget=True)
+    expected = {}
+    for b in range(22):
+        rows = [("h", f"k{b % 7}", str(b)), ("h", f"only{b}", str(b))]
+        for _ in range(2 if b % 3 == 0 else 1):  # batches that merge are replayed once
+            store.write(_kv(spark, rows), b)
+        expected |= {k: v for _, k, v in rows}
+        if b % 3 == 0 or b > 18:
+            assert {r.field: r.value for r in store.latest(spark).collect()} == expected
+    assert spark.read.parquet(f"{scratch}/runs/batch_id=21").count() == 6  # three batches, not all keys
+    # one run holds the first 18 batches since the second power of a span, and younger folders wait for a span to pass
+    assert sorted(os.listdir(f"{scratch}/runs")) == ["batch_id=18", "batch_id=21", "batch_id=9"]
+    left = [n for k in range(8) for n in os.listdir(f"{scratch}/batches/span={k}")]
+    assert sorted(left) == ["batch_id=19", "batch_id=20", "batch_id=21"]
+
+
+def test_folders_of_an_earlier_process_stay(spark, scratch, monkeypatch):
+    store = VersionedStore(scratch, KeyValueStore.SCHEMA, ["hash_key", "field"], snapshot_every=2, forget=True)
+    for b in range(5):
+        store.write(_kv(spark, [("h", f"k{b}", str(b))]), b)
+        if b == 1:
+            monkeypatch.setattr(folders, "_written", set())  # as after a restart
+    assert os.path.isdir(f"{scratch}/batches/span=0/batch_id=1") and not os.path.isdir(f"{scratch}/batches/span=1/batch_id=2")
+    assert store.latest(spark).count() == 5
+
+
 def test_replace_keeps_the_old_table_on_a_wrong_type_or_failed_rename(spark, scratch, monkeypatch):
     TB.ensure_database(spark, "keeptest", location=f"{scratch}/warehouse")
     rows = B.actions(spark, [dict(date="2024-05-01", user_id=1, session_id="s", action_time="t")])
