@@ -80,3 +80,8 @@ SESSION_PAGE_PATH_SQL = """SELECT session_id,
 FROM user_visit_action GROUP BY session_id"""
 
 ACTION_LOG_LOAD_SQL = f"""SELECT {ACTION_COLS} FROM user_visit_action"""
+
+ACTION_LOG_REPAIR_SQL = """SELECT DISTINCT substr(action_time, 1, 10) AS date, * EXCLUDE (date)
+FROM user_visit_action
+WHERE regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_cast(action_time AS TIMESTAMP) IS NOT NULL"""

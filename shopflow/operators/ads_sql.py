@@ -96,3 +96,22 @@ SELECT day, area,
        '[' || string_agg('{{"' || ad_id || '":' || CAST(total_count AS VARCHAR) || '}}', ',' ORDER BY rn) || ']'
          AS top_ads_json
 FROM ranked WHERE rn <= 3 GROUP BY ALL"""
+
+SLIDING_SPANS_SQL = f"""WITH {CLICKS_CTE},
+windows AS (
+  SELECT ad_id, unnest(range(ts // 5000 - 719, ts // 5000 + 1)) AS w FROM clicks
+), counts AS (
+  SELECT ad_id, w, count(*) AS n FROM windows GROUP BY ALL
+), islands AS (
+  SELECT *, w - row_number() OVER (PARTITION BY ad_id, n ORDER BY w) AS island FROM counts
+)
+SELECT ad_id, make_timestamp(min(w) * 5000000) AS first_start, make_timestamp(max(w) * 5000000) AS last_start,
+       CAST(n AS BIGINT) AS click_count
+FROM islands GROUP BY ad_id, n, island"""
+
+AD_LATENESS_SQL = f"""WITH {CLICKS_CTE},
+late AS (
+  SELECT {day()} AS day, max(ts) OVER (ORDER BY ingest_ts, kafka_partition, kafka_offset ROWS UNBOUNDED PRECEDING) - ts AS ms
+  FROM clicks
+)
+SELECT day, ms // 3600000 AS late_hours, CAST(count(*) AS BIGINT) AS click_count FROM late GROUP BY ALL"""

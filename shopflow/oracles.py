@@ -81,6 +81,9 @@ ORACLE_SQL: dict[str, str] = {
     "set_store": ST.SET_STORE_SQL,
     "keyed_upsert": ST.KEYED_UPSERT_SQL,
     "action_log_load": A.ACTION_LOG_LOAD_SQL,
+    "action_log_repair": A.ACTION_LOG_REPAIR_SQL,
+    "stream_sliding_spans": AD.SLIDING_SPANS_SQL,
+    "stream_daily_active_users": AD.DAILY_ACTIVE_USERS_SQL,
     "jdbc_overwrite": C.JDBC_OVERWRITE_SQL,
     "purchase_funnel": SH.PURCHASE_FUNNEL_SQL,
     "bought_together": SH.BOUGHT_TOGETHER_SQL,

@@ -19,11 +19,12 @@ from shopflow.plans import categories as PC
 from shopflow.plans import funnel as FN
 from shopflow.plans import regions as R
 from shopflow.plans import shopping as SH
+from shopflow.plans.actionlog import load_action_log, repair_action_log
 from shopflow.plans.attribution import ad_order_attribution as attribute_orders
 from shopflow.plans.audience import condition_audience as audience
 from shopflow.plans.reports import area_funnel_report, category_report, new_task_id
 from shopflow.sinks.jdbc import category_rows, conversion_rows, session_rows
-from shopflow.sinks.tables import ensure_database, replace_table
+from shopflow.sinks.tables import ensure_database
 from shopflow.sinks.topics import write_text_lines
 from shopflow.sources import adlog as L
 from shopflow.sources import tables as T
@@ -404,8 +405,16 @@ def _database(spark: SparkSession) -> str:
 
 def action_log_load(spark: SparkSession, base: str) -> DataFrame:
     table = f"{_database(spark)}.user_visit_action"
-    # folders per landing date: the date bounds of job conditions then prune whole days
-    replace_table(T.action_log(spark, base), table, partition_by=("date",))
+    load_action_log(T.action_log(spark, base), table)
+    return spark.table(table).select(*T.ACTION_COLUMNS)
+
+
+def action_log_repair(spark: SparkSession, base: str) -> DataFrame:
+    """The action log after each action was put under the day it happened, once, and unreadable times were set aside."""
+    run = new_task_id().replace("-", "")
+    table, unreadable = (f"{_database(spark)}.{name}_{run}" for name in ("repaired_actions", "unreadable_actions"))
+    load_action_log(T.action_log(spark, base), table)
+    repair_action_log(spark, table, unreadable)
     return spark.table(table).select(*T.ACTION_COLUMNS)
 
 
