@@ -267,3 +267,19 @@ def busiest_window(bucket_counts: DataFrame, window_s: int = WINDOW_SECONDS, sli
         F.timestamp_seconds(start + F.lit(window_s)).alias("window_end"),
         (-F.col("_best.neg")).alias("click_count"),
     )
+
+
+def ad_lateness(clicks: DataFrame) -> DataFrame:
+    """``day, late_hours, click_count``: how far clicks land behind the newest one seen, in whole hours.
+
+    Needs ``ts, ingest_ts`` and the record key, by which records are put in landing order. The newest time before a minute of landing
+    comes from one row a minute, so each minute is put in order on its own.
+    """
+    minute = F.coalesce(F.floor(F.unix_micros("ingest_ts") / 60_000_000), F.lit((1 << 62) - 1)).cast("long")
+    dated = _day(clicks).withColumn("_minute", minute)
+    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    newest = dated.groupBy("_minute").agg(F.max("ts").alias("_ts")).select("_minute", F.max("_ts").over(earlier).alias("_before"))
+    landing = Window.partitionBy("_minute").orderBy("ingest_ts", "kafka_partition", "kafka_offset")
+    so_far = F.greatest(F.max("ts").over(landing.rowsBetween(Window.unboundedPreceding, 0)), F.col("_before"))  # passes over a null
+    late = dated.join(newest, "_minute").select("day", F.floor((so_far - F.col("ts")) / 3_600_000).cast("long").alias("late_hours"))
+    return late.groupBy("day", "late_hours").agg(F.count(F.lit(1)).alias("click_count"))

@@ -81,6 +81,7 @@ ORACLE_SQL: dict[str, str] = {
     "set_store": ST.SET_STORE_SQL,
     "keyed_upsert": ST.KEYED_UPSERT_SQL,
     "action_log_load": A.ACTION_LOG_LOAD_SQL,
+    "ad_lateness": AD.AD_LATENESS_SQL,
     "action_log_repair": A.ACTION_LOG_REPAIR_SQL,
     "stream_sliding_spans": AD.SLIDING_SPANS_SQL,
     "stream_daily_active_users": AD.DAILY_ACTIVE_USERS_SQL,

@@ -120,7 +120,7 @@ def area_product_top3(
     )
 
 
-def _percent_sql(n: str, d: str) -> str:
+def percent_sql(n: str, d: str) -> str:
     """Spark SQL text of :func:`shopflow.functions.percent_text` (exact half-even percent)."""
     s = f"(CAST({n} AS DECIMAL(38,0)) * 10000)"
     q = f"({s} DIV {d})"
@@ -153,9 +153,9 @@ per_product AS (
 remarked AS (
   SELECT area, product_name, click_count,
          array_join(concat(
-           transform(leading, e -> concat(e.city_name, ':', {_percent_sql('e.clicks', 'click_count')})),
+           transform(leading, e -> concat(e.city_name, ':', {percent_sql('e.clicks', 'click_count')})),
            array(concat(:other_label, ':',
-             {_percent_sql("(click_count - aggregate(leading, 0L, (acc, e) -> acc + e.clicks))", 'click_count')}))), ',')
+             {percent_sql("(click_count - aggregate(leading, 0L, (acc, e) -> acc + e.clicks))", 'click_count')}))), ',')
            AS city_remark
   FROM per_product),
 ranked AS (

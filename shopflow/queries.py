@@ -22,6 +22,7 @@ from shopflow.plans import shopping as SH
 from shopflow.plans.actionlog import load_action_log, repair_action_log
 from shopflow.plans.attribution import ad_order_attribution as attribute_orders
 from shopflow.plans.audience import condition_audience as audience
+from shopflow.plans.remarks import ad_city_remark as count_ads_by_city
 from shopflow.plans.reports import area_funnel_report, category_report, new_task_id
 from shopflow.sinks.jdbc import category_rows, conversion_rows, session_rows
 from shopflow.sinks.tables import ensure_database
@@ -444,6 +445,16 @@ def jdbc_batch_insert(spark: SparkSession, base: str) -> DataFrame:
     return conversion_rows(page_conversion(spark, base), new_task_id())
 
 
+def ad_city_remark(spark: SparkSession, base: str) -> DataFrame:
+    """Where each ad is clicked, by the SQL function that users can call too."""
+    return count_ads_by_city(L.parse_ad_lines_strict(T.ad_click_log(spark, base)))
+
+
+def ad_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """How late ad clicks land, by day, as a guide to the lateness bound of the streams."""
+    return AD.ad_lateness(L.parse_lines(L.unique_records(T.ad_click_log(spark, base), extra=("ingest_ts",)), keep=("ingest_ts",)))
+
+
 # --- ad clicks, streaming ---------------------------------------------------
 
 # Each job keeps its checkpoints and stores in ``folder``: given the same folder again it goes on where it stopped.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from shopflow.operators import ads as AD
 from shopflow.sources import adlog as L
 from shopflow.sources.tables import AD_LOG_SCHEMA
 from shopflow.streaming import jobs as J
+from shopflow.streaming.lateness import LateRows
 from shopflow.streaming.offsets import add_offsets, close_gaps
 from shopflow.streaming.source import file_ad_stream, unique_stream_records
 
@@ -108,3 +110,21 @@ def test_active_users_are_counted_once_across_restarts(spark, scratch, sf0001):
     first_seen = AD.daily_first_seen(L.parse_ad_lines_strict(log))
     assert numbers[-1] == {r.day: r.active_users for r in AD.daily_active_users(first_seen).collect()}
     assert all(n <= later.get(day, 0) for now, later in zip(numbers, numbers[1:]) for day, n in now.items())
+
+
+def test_dropped_late_lines_are_reported(spark, scratch):
+    line = lambda when: f"{int((when - dt.datetime(1970, 1, 1)).total_seconds() * 1000)},north,Springfield,7,1"
+    stores, listener = J.Stores(f"{scratch}/stores", state_partitions=2), LateRows()
+    spark.streams.addListener(listener)
+    try:
+        for offset, when in enumerate([NOON, NOON + dt.timedelta(days=3), NOON]):  # the last one lands three days late
+            _log(spark, [(line(when), "ads_log", 0, offset, NOON)], f"{scratch}/landing")
+            clicks = L.parse_lines(unique_stream_records(file_ad_stream(spark, f"{scratch}/landing")))
+            J.daily_counts(clicks, stores, lateness="2 hours").awaitTermination()
+        end = time.monotonic() + 30
+        while not listener.dropped and time.monotonic() < end:  # reports arrive a moment after a batch
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(listener)
+    assert sum(listener.dropped.values()) == 1
+    assert sorted(r.click_count for r in stores.daily.latest(spark).collect()) == [1, 1]
