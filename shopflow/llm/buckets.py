@@ -20,8 +20,8 @@ from shopflow.llm.storage import stored
 def tiles(rows: DataFrame, member: str, limit: int) -> DataFrame:
     """``rows`` with ``bucket`` replaced by the tile, and ``left`` and ``right``: on which sides the row stands.
 
-    In an uncut bucket a row stands on both sides. In a tile of chunks (i, j), rows of chunk i stand left
-    and rows of chunk j right, so each ordered pair of a bucket's rows meets exactly once.
+    In an uncut bucket a row stands on both sides. In a tile of chunks i <= j, rows of chunk i stand left
+    and rows of chunk j right, so each pair of a bucket's rows meets in exactly one tile across the sides.
     """
     hot = stored(
         rows.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > limit)
@@ -29,14 +29,15 @@ def tiles(rows: DataFrame, member: str, limit: int) -> DataFrame:
         "hot-buckets",
     )
     chunk = F.pmod(F.xxhash64(member, F.lit(7)), F.col("chunks"))
-    each = F.sequence(F.lit(0), F.col("chunks") - 1)
-    mine = F.transform(each, lambda j: F.struct(F.col("chunk").alias("i"), j.cast("long").alias("j")))
-    theirs = F.transform(each, lambda i: F.struct(i.cast("long").alias("i"), F.col("chunk").alias("j")))
+    cut = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("chunks").cast("long") - 1),
+        lambda other: F.struct(F.least("chunk", other).alias("i"), F.greatest("chunk", other).alias("j")),
+    )
     whole = F.array(F.struct(F.lit(None).cast("long").alias("i"), F.lit(None).cast("long").alias("j")))
     spread = (
         rows.join(hot, "bucket", "left")
         .withColumn("chunk", chunk)
-        .withColumn("tile", F.explode(F.when(F.col("chunks").isNull(), whole).otherwise(F.array_union(mine, theirs))))
+        .withColumn("tile", F.explode(F.when(F.col("chunks").isNull(), whole).otherwise(cut)))
     )
     uncut = F.col("chunks").isNull()
     return (

@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from shopflow.llm import embeddings
 from shopflow.llm.chat import format_conversations, read_conversations
 from shopflow.llm.decontamination import best_distance, contaminated_documents, without_benchmark
-from shopflow.llm.embeddings import near_duplicate_embeddings
+from shopflow.llm.embeddings import block_pivots, near_duplicate_embeddings, pivot_visits
 from shopflow.llm.language import fit_languages, identify_languages
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.quality import fit_quality, score_quality
@@ -34,13 +35,17 @@ def _prose(rng, words, n):
     return " ".join(rng.choices(words, k=n))
 
 
-def test_embeddings_match_brute_force(spark):
+@pytest.mark.parametrize("together, bucket_rows", [(1000, 8192), (1000, 7), (5, 8192), (5, 7)])
+def test_embeddings_match_brute_force(spark, monkeypatch, together, bucket_rows):
+    """In one bucket for each label or by ranges around pivots, with whole buckets or cut ones."""
+    monkeypatch.setattr(embeddings, "BUCKET_ROWS", bucket_rows)
     rng = np.random.default_rng(1)
     base = rng.normal(size=(6, 16))
     vectors = [base[i % 6] + rng.normal(size=16) * 0.05 * (i % 5) for i in range(60)]
     rows = [(i, [float(x) for x in np.float32(v)], i % 2) for i, v in enumerate(vectors)]
     odd = [(100, None, 1), (101, [0.0] * 16, 1), (102, [float("nan")] * 16, 1), (103, rows[0][1], None), (104, [None] * 16, 0), (None, rows[0][1], 0)]
-    got = near_duplicate_embeddings(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")).collect()
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")
+    got = near_duplicate_embeddings(table, together=together).collect()
     x = np.array([r[1] for r in rows])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     near = (x @ x.T >= 0.98) & (np.arange(60)[:, None] % 2 == np.arange(60) % 2)
@@ -53,6 +58,28 @@ def test_embeddings_match_brute_force(spark):
     assert all(found[i] == (0, i, True) for i in range(100, 105))
 
 
+def test_block_ranges_compare_fewer_pairs_than_there_are():
+    """Vectors without any clusters, the hardest case: every pair in reach meets once, and most others never do."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 64))
+    x[3000:] = x[:3000] + rng.normal(size=(3000, 64)) * 0.1
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    reach, compared = np.sqrt(0.04 / 8), 0
+    for block in np.split(x, 8, axis=1):
+        pivots = block_pivots(block[rng.permutation(6000)[:512]], reach)
+        who, where, home = pivot_visits(block, pivots, reach)
+        living, all_there = np.bincount(where[home], minlength=len(pivots)), np.bincount(where, minlength=len(pivots))
+        compared += (living * (living - 1) // 2 + living * (all_there - living)).sum()
+        sent = np.zeros((6000, len(pivots)), np.int8)
+        lives = sent.copy()
+        sent[who, where], lives[who[home], where[home]] = 1, 1
+        near = np.flatnonzero(((block[:3000] - block[3000:]) ** 2).sum(axis=1) <= reach**2)
+        one, other = near, near + 3000
+        assert len(near) > 100
+        assert ((sent[one] & sent[other] & (lives[one] | lives[other])).sum(axis=1) == 1).all()
+    assert compared < 0.5 * 6000 * 5999 / 2
+
+
 def test_simhash_groups_match_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(300)]
