@@ -2,7 +2,9 @@
 
 Rows of a session are ordered by ``action_time``, then ``page_id``. Ordering
 is done with window functions (sort-based, spill-capable) partitioned by
-session, never by collecting a session into memory unsorted.
+session, never by collecting a session into memory unsorted. For next pages,
+a very long session (a crawler, or visitors without an id) is also cut by
+minute, so that many tasks order it.
 """
 
 from __future__ import annotations
@@ -12,14 +14,36 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import percent_text
 
+LONG_SESSION = 1_000_000  # actions; one task orders a session up to this length
+
+
 def _session_order():
     return Window.partitionBy("session_id").orderBy(F.col("action_time"), F.col("page_id"))
 
 
-def session_next_page(actions: DataFrame) -> DataFrame:
-    """``session_id, action_time, page_id, next_page``; ``next_page`` is null on a session's last row."""
+def session_next_page(actions: DataFrame, longest: int = LONG_SESSION) -> DataFrame:
+    """``session_id, action_time, page_id, next_page``; ``next_page`` is null on a session's last row.
+
+    Sessions of more than ``longest`` actions are ordered minute by minute. Each minute also gets a copy of the first row
+    after it, which tells the minute's last row its next page and is then dropped. There is at most one such session for
+    every ``longest`` actions, so their ids are broadcast.
+    """
     rows = actions.select("session_id", "action_time", "page_id")
-    return rows.withColumn("next_page", F.lead("page_id").over(_session_order()))
+    sizes = rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > longest)
+    long = F.broadcast(sizes.select(F.col("session_id").alias("long_id"), F.lit(True).alias("is_long")))
+    same = F.col("session_id").eqNullSafe(F.col("long_id"))
+    minute = F.coalesce(F.left("action_time", F.lit(len("yyyy-MM-dd HH:mm"))), F.lit(""))
+
+    firsts = rows.join(long, same).groupBy("session_id", minute.alias("minute")).agg(F.min(F.struct("action_time", "page_id")).alias("row"))
+    before = F.lag("minute").over(Window.partitionBy("session_id").orderBy("minute"))
+    copies = firsts.withColumn("minute", before).where(F.col("minute").isNotNull())
+    parts = (
+        rows.join(long, same, "left")
+        .select("session_id", "action_time", "page_id", F.when(F.col("is_long"), minute).alias("minute"), F.lit(False).alias("copy"))
+        .unionByName(copies.select("session_id", "row.*", "minute", F.lit(True).alias("copy")))
+    )
+    order = Window.partitionBy("session_id", "minute").orderBy("action_time", "page_id")
+    return parts.withColumn("next_page", F.lead("page_id").over(order)).where(~F.col("copy")).drop("minute", "copy")
 
 
 def page_hop_counts(actions: DataFrame) -> DataFrame:
