@@ -95,4 +95,5 @@ ORACLE_SQL: dict[str, str] = {
     "ad_order_attribution": SH.AD_ORDER_ATTRIBUTION_SQL,
     "ad_busiest_hour": SH.AD_BUSIEST_HOUR_SQL,
     "stream_dedup_keys": SH.STREAM_DEDUP_KEYS_SQL,
+    "segment_activity": SH.SEGMENT_ACTIVITY_SQL,
 }

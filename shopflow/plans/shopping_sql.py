@@ -97,3 +97,9 @@ WHERE {AGE_OK} AND {_listed('professionals', 'lower(trim(professional))')} AND {
 
 STREAM_DEDUP_KEYS_SQL = f"""WITH {STRICT_CLICKS_CTE}
 SELECT DISTINCT strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS day, user_id FROM sclicks"""
+
+SEGMENT_ACTIVITY_SQL = f"""SELECT professional, gender, count(DISTINCT user_id) AS user_count, count(*) AS action_count,
+       count(*) FILTER (kind = 'click') AS click_count, count(*) FILTER (kind = 'order') AS order_count,
+       count(*) FILTER (kind = 'pay') AS pay_count
+FROM (SELECT user_id, {KIND} AS kind FROM user_visit_action) JOIN user_info USING (user_id)
+GROUP BY professional, gender"""

@@ -18,6 +18,7 @@ from shopflow.operators import sessions as S
 from shopflow.plans import categories as PC
 from shopflow.plans import funnel as FN
 from shopflow.plans import regions as R
+from shopflow.plans import segments as SG
 from shopflow.plans import shopping as SH
 from shopflow.plans.actionlog import load_action_log, repair_action_log
 from shopflow.plans.attribution import ad_order_attribution as attribute_orders
@@ -419,6 +420,13 @@ def action_log_repair(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(table).select(*T.ACTION_COLUMNS)
 
 
+def segment_activity(spark: SparkSession, base: str) -> DataFrame:
+    """What users of each profession and gender do, from the log stored by user."""
+    table = f"{_database(spark)}.actions_by_user_{new_task_id().replace('-', '')}"
+    SG.store_actions_by_user(T.action_log(spark, base), table)
+    return SG.segment_activity(spark.table(table), _users(spark, base))
+
+
 def offline_category_report(spark: SparkSession, base: str) -> DataFrame:
     return category_report(_act(spark, base), _users(spark, base), _cond(spark, base), _database(spark))
 
