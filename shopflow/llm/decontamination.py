@@ -2,19 +2,23 @@
 
 An item that occurs with at most k edits leaves at least one of k + 1 pieces untouched (pigeonhole). All pieces are
 searched at once with an Aho-Corasick automaton; around each hit, Myers' bit-parallel distance settles the match.
-Case and white space don't count, nor does punctuation beside an item. The items go to every task in blocks of bounded size, the documents never move.
+Case and white space don't count, nor does punctuation beside an item. Items are cut into blocks of bounded size. Each block is searched by
+tasks of its own, in which no other block takes up memory; a benchmark of one block needs one pass over the documents, which never move.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.storage import stored
+
 EDIT_SHARE = 0.05  # edits allowed, as a share of an item's characters
 BLOCK_CHARACTERS = 4_000_000  # of items that are searched at a time; one longer item is a block of its own
 
@@ -107,19 +111,6 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def benchmark_items(text: Column, benchmark: DataFrame, share: float = EDIT_SHARE) -> Column:
-    """An array of ``item_id, edits``: the items of ``benchmark(item_id, text)`` that a text column contains.
-
-    An item may differ by ``share`` of its characters, rounded down, so short items must occur as they are. Null or blank
-    items occur nowhere, null texts contain nothing, and a repeated item is found as often as it comes. An item without an id is found like any other.
-    """
-    found = [F.array().cast("array<struct<item_id:long,edits:int>>")]
-    for block in _blocks(benchmark):
-        shared = benchmark.sparkSession.sparkContext.broadcast(block)
-        found.append(_search(shared, share)(text))
-    return F.concat(*found)
-
-
 def _search(shared, share: float):
     held: list[ItemSearch] = []
 
@@ -132,12 +123,36 @@ def _search(shared, share: float):
     return search
 
 
+def _searches(benchmark: DataFrame, share: float) -> list[Callable[[str], Column]]:
+    """For each block of items, a function that finds them in a text column."""
+    context = benchmark.sparkSession.sparkContext
+    return [_search(context.broadcast(block), share) for block in _blocks(benchmark)]
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
-    """``doc_id, item_id, edits`` for every item found in every row of ``documents(doc_id, text)``."""
-    found = documents.select("doc_id", F.explode(benchmark_items(F.col("text"), benchmark, share)).alias("found"))
-    return found.select("doc_id", "found.item_id", "found.edits")
+    """``doc_id, item_id, edits`` for every item of ``benchmark(item_id, text)`` found in every row of ``documents(doc_id, text)``.
+
+    An item may differ by ``share`` of its characters, rounded down, so short items must occur as they are. Null or blank
+    items occur nowhere, null texts contain nothing, and a repeated item is found as often as it comes. An item without an id is found like any other.
+    """
+    none = documents.where(F.lit(False)).select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(None).cast("int").alias("edits"))
+    passes = [
+        documents.select("doc_id", F.explode(search("text")).alias("found")).select("doc_id", "found.item_id", "found.edits")
+        for search in _searches(benchmark, share)
+    ]
+    return reduce(DataFrame.union, passes) if passes else none
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
-    """``documents`` without those that contain an item."""
-    return documents.where(F.size(benchmark_items(F.col("text"), benchmark, share)) == 0)
+    """``documents`` without those that contain an item; see ``contaminated_documents`` for what counts.
+
+    With several blocks of items, the hashes of the texts found are gathered first, one pass for each block.
+    """
+    searches = _searches(benchmark, share)
+    if not searches:
+        return documents
+    if len(searches) == 1:
+        return documents.where(F.size(searches[0]("text")) == 0)
+    found = [documents.where(F.size(search("text")) > 0).select(F.sha2("text", 256).alias("hash")) for search in searches]
+    leaked = stored(reduce(DataFrame.union, found).distinct(), "leaked-texts")
+    return documents.join(leaked, F.sha2(documents["text"], 256) == leaked["hash"], "left_anti")
