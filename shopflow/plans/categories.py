@@ -1,12 +1,10 @@
 """Category report: the top categories of a condition's actions and their most active sessions.
 
-Both rankings aggregate before they join: actions are first counted per user
-and category (per user, session and category for sessions), and only those
-counts meet the user table, weighted by how many user rows pass the age
-bounds. That equals joining every action to its user rows, but the join and
-its shuffle see one row per user and category instead of every action. For the
-session ranking a user who owns a large share of the log keeps a row per
-session and category; adaptive execution splits that user's partition.
+Actions meet the user table first, weighted by how many user rows pass the age
+bounds, and are counted only then. Each task keeps its part of the user table in
+memory while actions stream past it, so a long log needs more tasks, not larger
+ones; adaptive execution splits the actions of a user who owns a large share of
+the log. Sessions are counted by a number of tasks that follows the log's length.
 """
 
 from __future__ import annotations
@@ -31,6 +29,7 @@ from shopflow.sources.conditions import Condition, condition_table
 
 KIND_COUNTS = ["click_count", "order_count", "pay_count"]
 CATEGORY_COUNT_COLUMNS = ["category_id", *KIND_COUNTS]
+ACTIONS_PER_TASK = 500_000  # where sessions are counted, which keeps a row in memory for each session and category
 
 
 def session_order() -> list:
@@ -38,22 +37,25 @@ def session_order() -> list:
     return [F.col("action_count").desc(), F.col("session_id").asc()]
 
 
-def _weighted_totals(per_user: DataFrame, users: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    joined = per_user.join(users_by_age(users), "user_id", "inner")
-    return joined.groupBy(*keys).agg(
-        *[F.sum(F.col(c) * F.col("user_rows")).cast("long").alias(c) for c in counts]
-    )
+def _with_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` once per age of their user, with ``user_rows``, the number of user rows of that age."""
+    return rows.join(users_by_age(users).hint("shuffle_hash"), "user_id", "inner")
+
+
+def _top_sessions(touches: DataFrame, group: Sequence[str], actions: DataFrame, k: int) -> DataFrame:
+    """Each group's k sessions with most of the weighted ``touches``: ``group..., session_id, action_count``."""
+    keys = [*group, "session_id"]
+    tasks = actions.count() // ACTIONS_PER_TASK + 1
+    totals = touches.select(*keys, "user_rows").repartition(tasks, *keys).groupBy(*keys).agg(F.sum("user_rows").alias("action_count"))
+    return top_k_per_group(totals, group, session_order(), k, keep_rank=False).select(*keys, "action_count")
 
 
 def condition_category_counts(actions: DataFrame, users: DataFrame, cond: Condition) -> DataFrame:
     """Click, order and pay counts per category over the condition's actions (through the user join)."""
     cond.warn_unused()
     dated = actions.where(cond.date_predicate("date"))
-    per_user = category_mentions(dated, keep=["user_id"]).groupBy("user_id", "category_id").agg(*kind_counts())
-    totals = _weighted_totals(
-        per_user, users.where(cond.age_predicate("age")), ["category_id"], KIND_COUNTS
-    )
-    return totals.select(*CATEGORY_COUNT_COLUMNS)
+    mentions = _with_users(category_mentions(dated, keep=["user_id"]), users.where(cond.age_predicate("age")))
+    return mentions.groupBy("category_id").agg(*kind_counts(F.col("user_rows")))
 
 
 def category_top10(actions: DataFrame, users: DataFrame, cond: Condition, k: int = 10) -> DataFrame:
@@ -72,13 +74,8 @@ def category_top_sessions(
     top = top_categories if top_categories is not None else category_top10(actions, users, cond, k)
     dated = actions.where(cond.date_predicate("date"))
     touches = semi_join_top_categories(explode_categories(dated, keep=["user_id", "session_id"]), top)
-    per_user = touches.groupBy("user_id", "session_id", "category_id").agg(F.count(F.lit(1)).alias("action_count"))
-    totals = _weighted_totals(
-        per_user, users.where(cond.age_predicate("age")), ["category_id", "session_id"], ["action_count"]
-    )
-    return top_k_per_group(totals, ["category_id"], session_order(), k, keep_rank=False).select(
-        "category_id", "session_id", "action_count"
-    )
+    weighted = _with_users(touches, users.where(cond.age_predicate("age")))
+    return _top_sessions(weighted, ["category_id"], dated, k)
 
 
 def category_top10_by_condition(actions: DataFrame, users: DataFrame, conditions: DataFrame, k: int = 10) -> DataFrame:
@@ -86,9 +83,8 @@ def category_top10_by_condition(actions: DataFrame, users: DataFrame, conditions
 
     Mentions are counted per date, age and category first; conditions only meet those few rows.
     """
-    keys = ["date", "user_id", "category_id"]
-    per_user = category_mentions(actions, keep=["date", "user_id"]).groupBy(*keys).agg(*kind_counts())
-    counts = _weighted_totals(per_user, users, ["date", "age", "category_id"], KIND_COUNTS)
+    mentions = _with_users(category_mentions(actions, keep=["date", "user_id"]), users)
+    counts = mentions.groupBy("date", "age", "category_id").agg(*kind_counts(F.col("user_rows")))
     totals = (
         by_condition(counts, actions, users, condition_table(conditions))
         .groupBy("cond_name", "category_id")
@@ -104,21 +100,13 @@ def category_top_sessions_by_condition(
 ) -> DataFrame:
     """For every job condition, its top k categories' k most active sessions: ``cond_name, category_id, session_id, action_count``.
 
-    Touches are counted per date, user, session and category before conditions are attached.
+    Only touches of a top category meet the conditions, and only those that a condition ranks are counted for it.
     """
     top = category_top10_by_condition(actions, users, conditions, k).select("cond_name", "category_id")
-    keys = ["date", "user_id", "session_id", "category_id"]
-    touches = explode_categories(actions, keep=["date", "user_id", "session_id"])
-    per_user = touches.groupBy(*keys).agg(F.count(F.lit(1)).alias("action_count"))
-    counts = _weighted_totals(per_user, users, ["date", "age", "session_id", "category_id"], ["action_count"])
-    totals = (
-        by_condition(counts, actions, users, condition_table(conditions))
-        .join(top, ["cond_name", "category_id"], "left_semi")
-        .groupBy("cond_name", "category_id", "session_id")
-        .agg(F.sum("action_count").alias("action_count"))
-    )
-    ranked = top_k_per_group(totals, ["cond_name", "category_id"], session_order(), k, keep_rank=False)
-    return ranked.select("cond_name", "category_id", "session_id", "action_count")
+    touches = semi_join_top_categories(explode_categories(actions, keep=["date", "user_id", "session_id"]), top)
+    admitted = by_condition(_with_users(touches, users), actions, users, condition_table(conditions))
+    ranked = admitted.join(top, ["cond_name", "category_id"], "left_semi")
+    return _top_sessions(ranked, ["cond_name", "category_id"], actions, k).select("cond_name", "category_id", "session_id", "action_count")
 
 
 def top_k_categories(actions: DataFrame, k: int = 10) -> DataFrame:

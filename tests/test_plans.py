@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
+from collections import Counter
 
 import pytest
 
@@ -86,3 +88,22 @@ def test_a_user_with_very_many_sessions_is_split(spark, capsys):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_longer_log_counts_sessions_in_more_tasks(spark, monkeypatch):
+    """Each task keeps its sessions in memory, so their number must not grow with the log."""
+    from shopflow.plans import categories
+    from tests import builders as B
+
+    monkeypatch.setattr(categories, "ACTIONS_PER_TASK", 10, raising=False)
+    rows = [dict(date="2024-05-01", action_time="t", user_id=1 + n % 2, session_id=f"s{n % 5}", click_category_id=1 + n % 3) for n in range(45)]
+    users = B.users(spark, [dict(user_id=1, age=30), dict(user_id=2, age=40), dict(user_id=2, age=40)])
+    conditions = spark.createDataFrame([("all", "{}"), ("young", '{"endAge": "35"}')], "cond_name string, params_json string")
+    found = categories.category_top_sessions_by_condition(B.actions(spark, rows), users, conditions)
+    plan = _plan(found)
+    assert re.search(r"hashpartitioning\(cond_name#\d+, category_id#\d+L?, session_id#\d+, 5\)", plan)
+    expected = Counter()
+    for r in rows:
+        for cond, weight in (("all", r["user_id"]), ("young", int(r["user_id"] == 1))):
+            expected[cond, r["click_category_id"], r["session_id"]] += weight
+    assert {tuple(r[:3]): r[3] for r in found.collect()} == {k: v for k, v in expected.items() if v}
