Ad clicks: find banning clicks with one shuffle instead of two

Symptom: ad_daily_counts_admitted shuffled 324 MB and read 384 MB of it for 0.04 GB of ad log; ad_clicks_admitted, which it builds on, 303 and 362 MB.
Evidence: to find banning clicks, the plan shuffled counts per day, user and ad (29 MB), then every click again (57 MB) to join them to those counts, and read the unique records once more for it.
Fix: keep only the first 101 clicks of each day, user and ad, in each task before the shuffle and again after it, and count those where they lie; the last of 101 is the banning click. The join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 941 -> 629 s, shuffle 3.53 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.29 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 4302 -> 3042 s, shuffle 21.58 -> 14.08 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.73 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1048 -> 724 s, shuffle 3.53 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.29 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -26,9 +26,13 @@ def _day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", day_label("ts"))
 
 
-def user_ad_day_counts(clicks: DataFrame) -> DataFrame:
-    """``day, user_id, ad_id, clicks``."""
-    return _day(clicks).groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+def user_ad_day_counts(clicks: DataFrame, *more: Column, dated: bool = False) -> DataFrame:
+    """``day, user_id, ad_id, clicks`` and the aggregates in ``more``.
+
+    Clicks that are ``dated`` have their ``day``; if they lie together by these keys already, they are not shuffled again.
+    """
+    by_day = clicks if dated else _day(clicks)
+    return by_day.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"), *more)
 
 
 def ad_blacklist(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -46,18 +50,16 @@ def blacklist_union(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Da
 def banning_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """``user_id, ban_pos``: the position ``(ts, kafka_partition, kafka_offset)`` of each user's banning click.
 
-    Only the rows of (day, user, ad) groups over the threshold are ordered; the
-    rest of the log never reaches a window. In each such group the click that
-    takes the count over the threshold is found, and the earliest of those per
-    user is the banning click.
+    Of each (day, user, ad) group only the first ``threshold + 1`` clicks are kept, in each task before the shuffle and
+    again after it, so a bot's clicks never meet in one task. The last of them takes the count over the threshold, and
+    the earliest of those per user is the banning click. Clicks without a day or an ad ban nobody.
     """
-    dated = _day(clicks)
-    over = user_ad_day_counts(clicks).where(F.col("clicks") > F.lit(threshold)).select("day", "user_id", "ad_id")
-    hot = dated.join(over, ["day", "user_id", "ad_id"], "left_semi")
     w = Window.partitionBy("day", "user_id", "ad_id").orderBy(*CLICK_ORDER)
-    nth = hot.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == F.lit(threshold + 1))
+    first = _day(clicks).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(threshold + 1))
     pos = F.struct(*[F.col(c) for c in CLICK_ORDER])
-    return nth.groupBy("user_id").agg(F.min(pos).alias("ban_pos"))
+    last = F.max(F.when(F.col("day").isNotNull() & F.col("ad_id").isNotNull(), pos)).alias("_last")
+    over = user_ad_day_counts(first, last, dated=True).where(F.col("clicks") > F.lit(threshold))
+    return over.groupBy("user_id").agg(F.min("_last").alias("ban_pos"))
 
 
 def join_users(clicks: DataFrame, users: DataFrame, how: str) -> DataFrame:

@@ -41,6 +41,16 @@ def test_top_k_per_group_limits_before_shuffle(spark, sf0001, name):
     assert "WindowGroupLimit" in _plan(df)
 
 
+def test_banning_clicks_shuffle_the_first_clicks_of_a_group_once(spark):
+    from shopflow.operators.ads import banning_clicks
+
+    clicks = spark.range(1000).selectExpr("id AS ts", "'bot' AS user_id", "'1' AS ad_id", "0 AS kafka_partition", "id AS kafka_offset")
+    found = banning_clicks(clicks, 2)
+    steps = re.findall(r"^\(\d+\) (Exchange|WindowGroupLimit)", _plan(found), re.M)
+    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit", "Exchange"]
+    assert [tuple(r.ban_pos) for r in found.collect()] == [(2, 0, 2)]
+
+
 def test_date_bounds_reach_the_scan(spark, sf0001):
     df = queries.filter_condition(spark, sf0001)
     df.collect()

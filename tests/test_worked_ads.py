@@ -41,6 +41,18 @@ def test_admitted_keeps_the_banning_click(clicks):
     assert anti == [5, 6, 7]
 
 
+def test_odd_clicks_ban_as_their_group_says(spark):
+    """Clicks without ad, time or user ban nobody; copies of a click count, and none of them comes after itself."""
+    rows = [(1, "no ad", None, n) for n in range(4)] + [(None, "no time", "1", n) for n in range(10, 14)]
+    rows += [(1, None, "1", n) for n in range(20, 24)] + [(5, "copies", "1", 30)] * 4 + [(6, "copies", "2", 31), (None, "copies", "2", 32)]
+    clicks = spark.createDataFrame(
+        [(ts, "N", "A", user, ad, 0, offset) for ts, user, ad, offset in rows],
+        "ts long, area string, city string, user_id string, ad_id string, kafka_partition int, kafka_offset long",
+    )
+    kept = sorted(r["kafka_offset"] for r in AD.ad_clicks_admitted(clicks, 2).collect())
+    assert kept == sorted(offset for *_, offset in rows if offset != 31)
+
+
 def test_daily_counts_and_top_ads(clicks):
     daily = sorted(tuple(r) for r in AD.ad_daily_counts(clicks).collect())
     assert daily == [
