Ad clicks: read and de-duplicate the ad log once to drop banned users' clicks

Symptom: ad_clicks_admitted scanned the ad log twice and shuffled its unique records twice: 276 MB of shuffle written and read for 0.04 GB of log.
Evidence: the join of clicks to banned users added a null check on user_id to the list's input only, so the two inputs differed and could not share one shuffle (60 MB each). Clicks also carried the number of their part through the join's shuffle.
Fix: compare users null-safely, so both inputs stay equal and the second reads the first one's shuffle; compute the part in the join condition. Clicks without a user still match nobody and stay spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1061 -> 785 s, shuffle 3.45 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.29 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 4906 -> 3003 s, shuffle 21.11 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.73 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1076 -> 712 s, shuffle 3.45 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.29 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -65,11 +65,14 @@ def banning_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Dat
 def join_users(clicks: DataFrame, users: DataFrame, how: str) -> DataFrame:
     """Join clicks to a list with one row per ``user_id``, each user's clicks in several parts.
 
-    Joined by user alone, a bot's clicks would all meet the list in one task.
+    Joined by user alone, a bot's clicks would all meet the list in one task. Users are compared null-safely, since plain
+    equality would filter nulls from the list's input only, and a list made from the same clicks could not share their
+    shuffle. Clicks without a user are in parts below zero, where they meet nobody.
     """
     part = F.pmod(F.coalesce("kafka_offset", F.lit(0)), F.lit(USER_PARTS)).cast("int")
-    listed = users.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
-    return clicks.withColumn("_part", part).join(listed, ["user_id", "_part"], how).drop("_part")
+    part = F.when(F.col("user_id").isNotNull(), part).otherwise(-1 - part)
+    listed = users.withColumnRenamed("user_id", "_user").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
+    return clicks.join(listed, F.col("user_id").eqNullSafe(F.col("_user")) & (part == F.col("_part")), how).drop("_user", "_part")
 
 
 def ad_clicks_admitted(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -51,6 +51,14 @@ def test_banning_clicks_shuffle_the_first_clicks_of_a_group_once(spark):
     assert [tuple(r.ban_pos) for r in found.collect()] == [(2, 0, 2)]
 
 
+def test_admission_reads_the_ad_log_once(spark, sf0001):
+    """The clicks and the list of banned users come from one shuffle of unique records."""
+    df = queries.ad_clicks_admitted(spark, sf0001)
+    df.collect()
+    final = _plan(df).split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+
+
 def test_date_bounds_reach_the_scan(spark, sf0001):
     df = queries.filter_condition(spark, sf0001)
     df.collect()

@@ -53,6 +53,16 @@ def test_odd_clicks_ban_as_their_group_says(spark):
     assert kept == sorted(offset for *_, offset in rows if offset != 31)
 
 
+def test_clicks_without_a_user_meet_nobody_on_a_list(spark):
+    rows = [("a", 1), ("b", 2), (None, 3), (None, None), ("a", None), ("a", -5)]
+    clicks = spark.createDataFrame(rows, "user_id string, kafka_offset long")
+    listed = spark.createDataFrame([("a", 7), (None, 8)], "user_id string, since int")
+    other = AD.join_users(clicks, listed, "left_anti").select("user_id", "kafka_offset").collect()
+    assert {tuple(r) for r in other} == {("b", 2), (None, 3), (None, None)}
+    joined = AD.join_users(clicks, listed, "left").select("user_id", "kafka_offset", "since").collect()
+    assert sorted(map(str, map(tuple, joined))) == sorted(str((u, n, 7 if u == "a" else None)) for u, n in rows)
+
+
 def test_daily_counts_and_top_ads(clicks):
     daily = sorted(tuple(r) for r in AD.ad_daily_counts(clicks).collect())
     assert daily == [
