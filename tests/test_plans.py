@@ -59,6 +59,13 @@ def test_admission_reads_the_ad_log_once(spark, sf0001):
     assert final.count("Scan parquet") == 1
 
 
+def test_purchase_funnel_shuffles_bounds_not_clicks(spark, sf0001):
+    """Clicks and payments reach the shuffle as one row per session, category and task; no step gathers them one by one."""
+    plan = _plan(queries.purchase_funnel(spark, sf0001))
+    assert "Window" not in plan
+    assert re.search(r"Functions \[2\]: \[partial_min\(.*partial_max\(", plan)
+
+
 def test_date_bounds_reach_the_scan(spark, sf0001):
     df = queries.filter_condition(spark, sf0001)
     df.collect()

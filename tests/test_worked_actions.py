@@ -97,3 +97,29 @@ def test_intersect_and_overlap(tables):
     assert CAT.filter_category_overlap(acts, []).count() == 0
     # row 7 is an order (order list 2), so its pay list is not consulted
     assert CAT.filter_category_overlap(acts, [1]).count() == 3
+
+
+def test_purchase_funnel_with_odd_sessions_and_times(spark):
+    from shopflow.plans.shopping import purchase_funnel
+
+    def click(session, time, category=7):
+        return dict(session_id=session, action_time=time, click_category_id=category)
+
+    def order(session, time, categories="7"):
+        return dict(session_id=session, action_time=time, order_category_ids=categories)
+
+    def pay(session, time, categories="7"):
+        return dict(session_id=session, action_time=time, pay_category_ids=categories)
+
+    rows = [
+        click("all at once", "t1"), order("all at once", "t1"), pay("all at once", "t1"),
+        click("only outside", "t2"), order("only outside", "t1"), pay("only outside", "t3"), order("only outside", "t4"),
+        click("between too", "t2"), order("between too", "t1"), order("between too", "t3"), pay("between too", "t3"), order("between too", "t4"),
+        click(None, "t1"), order(None, "t2"), click("", "t1"), pay("", "t2"),
+        click("no time", None), order("no time", "t1"), click("late order", "t1"), order("late order", None), pay("late order", "t2"),
+        order("no click", "t1"), pay("no click", "t2"), click("other", "t1", 8), order("other", "t2", "7,8,8"),
+    ]
+    expected = {(7, 6, 4, 2), (8, 1, 1, 0)}
+    for log in (rows, rows * 2):
+        assert {tuple(r) for r in purchase_funnel(B.actions(spark, log)).collect()} == expected
+    assert purchase_funnel(B.actions(spark, [])).collect() == []
